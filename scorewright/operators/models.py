@@ -21,11 +21,15 @@ from pyspark.sql import functions as F
 
 from scorewright.functions.scoring import logistic
 
-# R's rpart defaults carried over: at least 7 rows per leaf, depth at most 30.
+# At least 7 rows per leaf.  A complexity-pruned classification tree stays
+# shallow; depth 6 plays that part here (unpruned depth-30 trees overfit the
+# rebalanced rows and rank held-out applicants worse).
 TREE_MIN_LEAF = 7
-TREE_MAX_DEPTH = 30
+TREE_MAX_DEPTH = 6
 FOREST_FEATURES_PER_SPLIT = "5"
-FOREST_MAX_DEPTH = 12
+FOREST_MAX_DEPTH = 6
+# Node statistics gathered per pass over the rows: more memory, fewer passes.
+FOREST_PASS_MEMORY_MB = 2048
 MAX_BINS = 64
 
 
@@ -115,6 +119,7 @@ def fit_forest(df: DataFrame, features: Sequence[str], label: str, trees: int, s
     forest = RandomForestClassifier(
         featuresCol="features", labelCol="_y", numTrees=trees, featureSubsetStrategy=FOREST_FEATURES_PER_SPLIT,
         maxDepth=max_depth, maxBins=MAX_BINS, bootstrap=True, subsamplingRate=1.0, seed=seed,
+        maxMemoryInMB=FOREST_PASS_MEMORY_MB,
     )
     return forest.fit(data)
 

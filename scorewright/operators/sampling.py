@@ -72,6 +72,28 @@ def _distance(a: str, b: str) -> Column:
     return F.sqrt(F.aggregate(F.zip_with(F.col(a), F.col(b), lambda x, y: (x - y) * (x - y)), F.lit(0.0), lambda s, v: s + v))
 
 
+def starting_radius(vectors: DataFrame, n_vec: int, k: int, probes: int = 32) -> float:
+    """Typical distance to the k-th nearest vector, from a few probe vectors.
+
+    The probes (a bounded, hash-chosen handful) are inlined as literals; each
+    vector's distance to every probe feeds a mergeable quantile sketch, so the
+    estimate costs one pass and no join.  It only sets where the exact search
+    starts, never what it returns.
+    """
+    picked = [r["vec"] for r in vectors.orderBy(F.xxhash64("vid"), "vid").select("vec").limit(probes).collect()]
+    if not picked or n_vec <= 1:
+        return START_RADIUS
+    lits = F.array(*[F.array(*[F.lit(float(x)) for x in v]) for v in picked])
+    dists = vectors.select(
+        F.posexplode(F.transform(lits, lambda p: F.sqrt(F.aggregate(
+            F.zip_with(F.col("vec"), p, lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda s, v: s + v)))).alias("probe", "d")
+    )
+    share = min(1.0, (k + 1) / n_vec)
+    per_probe = dists.groupBy("probe").agg(F.percentile_approx("d", share, 1000).alias("r"))
+    est = per_probe.agg(F.percentile_approx("r", 0.5, 1000).alias("r")).first()["r"]
+    return float(est) if est and est > 0 else START_RADIUS
+
+
 def nearest_neighbours(minority: DataFrame, key: str, features: Sequence[str], k: int = MAX_NEIGHBOURS) -> DataFrame:
     """``(key, neighbours)``: each row's k nearest other rows, ties by key, exact."""
     spark = minority.sparkSession
@@ -94,7 +116,7 @@ def nearest_neighbours(minority: DataFrame, key: str, features: Sequence[str], k
 
     pending = vectors.where(F.col("cnt") - 1 < k).select("vid", "vec", (F.lit(k) - (F.col("cnt") - 1)).cast("long").alias("need"))
     found = []
-    radius = START_RADIUS
+    radius = starting_radius(vectors, n_vec, k) if used else START_RADIUS
     limit = math.sqrt(dim) + 1e-9
     offsets = list(itertools.product((-1, 0, 1), repeat=len(coords)))
     while True:

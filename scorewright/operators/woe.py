@@ -112,9 +112,8 @@ def woe_encode(
     inlined as literal maps in one projection; large ones are joined per feature.
     """
     fitted = table.select("feature", "bin", "woe")
-    n_entries = fitted.count()
-    if n_entries <= max_literal_entries:
-        rows = fitted.collect()
+    rows = fitted.limit(max_literal_entries + 1).collect()
+    if len(rows) <= max_literal_entries:
         maps: dict[str, dict] = {f: {} for f in features}
         nulls: dict[str, float] = {}
         for r in rows:

@@ -49,7 +49,12 @@ def encoded_tables(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFra
     """(woe table, encoded accepted rows, encoded rejects), the weights fitted once."""
     bins = base.feature_bins(spark, folder)
     table = base.fitted_woe(bins)
-    return table, base.woe_model_rows(bins, table), base.reject_rows(bins, table)
+    fitted = table.select("feature", "bin", "woe")
+    rows = fitted.limit(woe.MAX_LITERAL_ENTRIES + 1).collect()
+    if len(rows) <= woe.MAX_LITERAL_ENTRIES:
+        # A small table is fixed on the driver once and inlined in both encodings.
+        fitted = bins.sparkSession.createDataFrame(rows, "feature string, bin string, woe double")
+    return table, base.woe_model_rows(bins, fitted), base.reject_rows(bins, fitted)
 
 
 def woe_model_table(spark: SparkSession, folder: str) -> DataFrame:
