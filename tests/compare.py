@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -29,6 +30,8 @@ def _norm(v):
         if math.isinf(v):
             return v
         return round(v, 6) + 0.0
+    if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
+        return pd.Timestamp(v)
     if isinstance(v, pd.Timestamp):
         return v.tz_convert(None) if v.tzinfo is not None else v
     if hasattr(v, "item"):
