@@ -40,7 +40,7 @@ def bin_counts(df: DataFrame, features: Sequence[str], label: str = "label", suf
 
 def bin_sort_key(numeric: Sequence[str]):
     """Order of bins within a feature: numeric by lower break, text by code point, NULL last."""
-    lower = F.regexp_extract(F.col("bin"), r"^\((-?[0-9.eE+]+),", 1)
+    lower = F.regexp_extract(F.col("bin"), r"^\((-?(?:inf|[0-9.eE+]+)),", 1)
     is_num = F.col("feature").isin(*numeric) if numeric else F.lit(False)
     return [
         F.col("bin").isNull().asc(),

@@ -188,3 +188,18 @@ def quantile_bins(df: DataFrame, features, n_bins: int) -> DataFrame:
     return spans.join(counted, ["feature", "bin_index"], "left").select(
         "feature", "bin_index", "lower", "upper", F.coalesce("n", F.lit(0)).cast("bigint").alias("n")
     )
+
+
+def bin_supervised(spark: SparkSession, folder: str) -> DataFrame:
+    """Breaks chosen from the label by greedy IV splits, then the WOE table of those bins.
+
+    The accepted rows of the clean base are binned with the chosen breaks and
+    weighted; the same table encodes any row with ``woe.woe_encode``.
+    """
+    from scorewright.functions.columns import right_closed_bin
+    from scorewright.operators.supervised import supervised_breaks
+
+    ab = base.application_base(spark, folder)
+    breaks = supervised_breaks(ab, NUMERIC_FEATURES, LABEL)
+    bins = ab.select(KEY, LABEL, *[right_closed_bin(f, breaks[f]).alias(f"{f}_bin") for f in NUMERIC_FEATURES])
+    return woe.woe_table(bins, NUMERIC_FEATURES, NUMERIC_FEATURES, LABEL)
