@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorewright.functions.columns import clamp_floor
@@ -64,6 +64,17 @@ def column_medians(df: DataFrame, cols: Sequence[str]) -> dict[str, float | None
     return {c: row[c] for c in cols}
 
 
+def median_subquery(df: DataFrame, col: str) -> Column:
+    """Exact median of a column as a scalar subquery.
+
+    Unlike :func:`column_medians` nothing runs while the plan is built; the
+    subquery is a single partial-then-final aggregate executed with the query.
+    """
+    return df.agg(F.median(F.col(col).cast("double"))).scalar()
+
+
 def fill_values(df: DataFrame, fills: dict[str, object]) -> DataFrame:
-    """Fill nulls of each column with a value; other values unchanged."""
-    return df.withColumns({c: F.coalesce(F.col(c), F.lit(v)) for c, v in fills.items()})
+    """Fill nulls of each column with a value or a scalar column; other values unchanged."""
+    return df.withColumns(
+        {c: F.coalesce(F.col(c), v if isinstance(v, Column) else F.lit(v)) for c, v in fills.items()}
+    )

@@ -48,8 +48,8 @@ def application_base(spark: SparkSession, folder: str) -> DataFrame:
     """One cleaned row per application found once in each feed with matching labels."""
     demo, bur = unique_feeds(spark, folder)
     medians = {
-        "dependents": cleaning.column_medians(demo, ["dependents"])["dependents"],
-        "trades_6m": cleaning.column_medians(bur, ["trades_6m"])["trades_6m"],
+        "dependents": cleaning.median_subquery(demo, "dependents"),
+        "trades_6m": cleaning.median_subquery(bur, "trades_6m"),
     }
     demo = cleaning.floor_values(demo, FLOORS)
     demo = cleaning.fill_values(demo.withColumn("dependents", F.col("dependents").cast("double")),
