@@ -101,6 +101,12 @@ def ordered_rank(
         + ["_off_n bigint"]
         + [f"_off{c} {sum_types[c]}" for c in tmp]
     )
+    # Offsets start at the integer 0; fractional sums need them as floats.
+    frac = [i for i, c in enumerate(tmp) if sum_types[c] in ("double", "float")]
+    first = 2 + len(pk)
+    offsets = [
+        tuple(float(v) if i - first in frac else v for i, v in enumerate(o)) for o in offsets
+    ]
     off_df = spark.createDataFrame(offsets, ddl) if offsets else spark.createDataFrame([], ddl)
     off_df = off_df.toDF(*off_names)
 
