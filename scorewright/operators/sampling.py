@@ -68,8 +68,19 @@ def _scaled_vectors(minority: DataFrame, key: str, features: Sequence[str]) -> t
     return minority.select(key, vec.alias("vec")), used
 
 
-def _distance(a: str, b: str) -> Column:
-    return F.sqrt(F.aggregate(F.zip_with(F.col(a), F.col(b), lambda x, y: (x - y) * (x - y)), F.lit(0.0), lambda s, v: s + v))
+def _distance(a: str, b: str, dim: int) -> Column:
+    """Euclidean distance of two equal-length arrays, written out per element.
+
+    Plain element arithmetic stays inside whole-stage code generation, which
+    array lambdas (``zip_with`` / ``aggregate``) do not.
+    """
+    if dim == 0:
+        return F.lit(0.0)
+    terms = [(F.col(a)[i] - F.col(b)[i]) * (F.col(a)[i] - F.col(b)[i]) for i in range(dim)]
+    total = terms[0]
+    for t in terms[1:]:
+        total = total + t
+    return F.sqrt(total)
 
 
 def starting_radius(vectors: DataFrame, n_vec: int, k: int, probes: int = 32) -> float:
@@ -119,6 +130,7 @@ def nearest_neighbours(minority: DataFrame, key: str, features: Sequence[str], k
     radius = starting_radius(vectors, n_vec, k) if used else START_RADIUS
     limit = math.sqrt(dim) + 1e-9
     offsets = list(itertools.product((-1, 0, 1), repeat=len(coords)))
+    n_parts = max(1, spark.sparkContext.defaultParallelism) * 4
     while True:
         pending = pending.checkpoint(eager=True)
         if pending.isEmpty():
@@ -135,8 +147,10 @@ def nearest_neighbours(minority: DataFrame, key: str, features: Sequence[str], k
             "vid", "vec", "need",
             F.explode(F.transform(shifts, lambda s: F.zip_with(cell("vec"), s, lambda a, b: a + b))).alias("_cell"),
         )
-        pairs = queries.join(cands, "_cell").where(F.col("u_vid") != F.col("vid"))
-        pairs = pairs.withColumn("dist", _distance("vec", "u_vec"))
+        # The join multiplies rows, so its width is fixed by the cluster's parallelism
+        # rather than coalesced from the (small) size of its inputs.
+        pairs = queries.repartition(n_parts, "_cell").join(cands.repartition(n_parts, "_cell"), "_cell")
+        pairs = pairs.where(F.col("u_vid") != F.col("vid")).withColumn("dist", _distance("vec", "u_vec", len(used)))
         if not last:
             pairs = pairs.where(F.col("dist") <= r)
         within = pairs.select("vid", "need", "u_vid", "dist", "cnt", "ids")
