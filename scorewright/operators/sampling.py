@@ -159,6 +159,15 @@ def nearest_neighbours(minority: DataFrame, key: str, features: Sequence[str], k
             F.lit(last) | (F.coalesce(F.col("_have"), F.lit(0)) >= F.col("need"))
         ).select("vid")
         done = within.join(done_ids, "vid", "left_semi")
+        # Only vectors with fewer than ``need`` rows strictly closer can supply a
+        # neighbour; drop the rest before their ids are spread out one per row.
+        closer = Window.partitionBy("vid").orderBy("dist").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+        peers = Window.partitionBy("vid", "dist")
+        done = (
+            done.withColumn("_before", F.sum("cnt").over(closer) - F.sum("cnt").over(peers))
+            .where(F.col("_before") < F.col("need"))
+            .drop("_before")
+        )
         picked = done.select("vid", "need", "dist", F.explode("ids").alias("nid"))
         w = Window.partitionBy("vid").orderBy("dist", "nid")
         picked = picked.withColumn("_o", F.row_number().over(w)).where(F.col("_o") <= F.col("need"))
