@@ -82,6 +82,6 @@ TEXT_FILLS = {
 BUREAU_FILLS = {"utilization": 199, "home_loan": 99, "balance": 0}
 MEDIAN_FILLS = {"demographics": "dependents", "bureau": "trades_6m"}
 
-# Feature sets of the reference models.
+# Feature sets of the standard models: the four-feature logistic scorecard and the demographic-only model.
 LOGISTIC_FEATURES = ["dpd30_12m_woe", "utilization_woe", "inquiries_12m_woe", "balance_woe"]
 DEMOGRAPHIC_WOE = [f"{f}_woe" for f in DEMOGRAPHIC_FEATURES]
