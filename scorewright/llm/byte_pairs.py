@@ -9,6 +9,9 @@ tokens that may merge, and merged rows are closed up.
 from __future__ import annotations
 
 import base64
+from collections import defaultdict
+from collections.abc import Iterator
+from itertools import count, islice
 
 import numpy as np
 import pandas as pd
@@ -21,6 +24,9 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 NO_PAIR = np.int32(2**31 - 1)
 #: Cells of one matrix; more pieces of a length take several matrices.
 CELLS = 1 << 20
+#: Pieces looked up together, and those whose ids a worker remembers before it starts afresh.
+CHUNK_PIECES = 1 << 18
+KNOWN_PIECES = 1 << 18
 
 
 def read_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
@@ -29,6 +35,11 @@ def read_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in lines}
 
 
+def spread(start: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """The positions start[0], start[0] + 1 and so on for size[0] steps, then those of start[1]."""
+    return np.repeat(start - (np.cumsum(size) - size), size) + np.arange(int(size.sum()))
+
+
 class PairTable:
     """Open-addressing hash table from a pair of token ids to the merged token's id."""
 
@@ -73,44 +84,53 @@ class BytePairs:
             for t, i in ranks.items() for k in range(1, len(t)) if t[:k] in ranks and t[k:] in ranks
         })
         self.split = regex.compile(SPLIT)
+        self._forget()
 
-    def encode_pieces(self, pieces: list[bytes]) -> list[np.ndarray]:
-        out: list[np.ndarray] = [np.empty(0, np.int32)] * len(pieces)
-        by_length: dict[int, list[int]] = {}
+    def encode_pieces(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """All pieces' ids one after the other, and how many each piece has."""
+        size = np.ones(len(pieces), np.int64)
+        parts: list[tuple[np.ndarray, np.ndarray]] = []  # numbers of pieces, and their ids end to end
+        whole, by_length = [], {}
         for n, piece in enumerate(pieces):
-            if (whole := self.ranks.get(piece)) is not None:
-                out[n] = np.array([whole], np.int32)
+            if piece in self.ranks:
+                whole.append(n)
             elif len(piece) > 512:
-                out[n] = self._merge_long(piece)
+                ids = self._merge_long(piece)
+                size[n] = len(ids)
+                parts.append((np.array([n]), ids))
             else:
                 by_length.setdefault((len(piece) + 3) // 4 * 4, []).append(n)
+        parts.append((np.array(whole, np.int64), np.array([self.ranks[pieces[n]] for n in whole], np.int32)))
         for width, rows in by_length.items():
             for at in range(0, len(rows), max(1, CELLS // width)):
-                own = rows[at : at + max(1, CELLS // width)]
-                for n, ids in zip(own, self._merge([pieces[n] for n in own], width)):
-                    out[n] = ids
-        return out
-
-    def _merge(self, pieces: list[bytes], width: int) -> list[np.ndarray]:
-        """Ids of pieces of at most ``width`` bytes."""
+                own = np.array(rows[at : at + max(1, CELLS // width)])
+                for done, ids, length in self._merge([pieces[n] for n in own], width):
+                    size[own[done]] = length
+                    parts.append((own[done], ids))
+        start = np.cumsum(size) - size
+        flat = np.empty(int(size.sum()), np.int32)
+        for own, ids in parts:
+            flat[spread(start[own], size[own])] = ids
+        return flat, size
+
+    def _merge(self, pieces: list[bytes], width: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Merges pieces of at most ``width`` bytes; yields the rows done, their ids end to end, their sizes."""
         length = np.fromiter(map(len, pieces), np.int64, len(pieces))
         raw = np.frombuffer(b"".join(p.ljust(width, b"\0") for p in pieces), np.uint8).reshape(-1, width)
         ids = self.bytes_[raw]
         rank = np.full(ids.shape, NO_PAIR, np.int32)  # of each token with the next one
         row, col = np.nonzero(np.arange(width - 1) < length[:, None] - 1)
         rank[row, col] = self.pairs.rank(ids[row, col], ids[row, col + 1])
-        out: list = [None] * len(pieces)
         left = np.arange(len(pieces))
         columns = np.arange(width)
         while True:
             at = rank.argmin(1)
             least = rank[np.arange(len(rank)), at]
             done = least == NO_PAIR
-            for k in np.flatnonzero(done):
-                out[left[k]] = ids[k, : length[k]].copy()
-            if done.all():
-                return out
             if done.any():
+                yield left[done], ids[done][columns < length[done, None]], length[done]
+                if done.all():
+                    return
                 left, ids, rank, length, at, least = (x[~done] for x in (left, ids, rank, length, at, least))
             rows = np.arange(len(ids))
             ids[rows, at] = least
@@ -139,22 +159,34 @@ class BytePairs:
         return ids[:n].copy()
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
-        number: dict[str, int] = {}
-        rows = []
+        out: list[np.ndarray] = []
+        rows: list[np.ndarray] = []
+        held = 0
         for text in texts:
             pieces = self.split.findall(text) if text else []
-            rows.append(np.fromiter((number.setdefault(p, len(number)) for p in pieces), np.int32, len(pieces)))
-        found = self.encode_pieces([p.encode() for p in number])
-        size = np.fromiter(map(len, found), np.int64, len(found))
-        start = np.r_[0, np.cumsum(size)][:-1]
-        flat = np.concatenate(found) if found else np.empty(0, np.int32)
-        out = []
-        for row in rows:
-            n = size[row]
-            shift = np.repeat(start[row] - (np.cumsum(n) - n), n)
-            out.append(flat[shift + np.arange(len(shift))])
+            rows.append(np.fromiter(map(self.number.__getitem__, pieces), np.int32, len(pieces)))
+            held += len(pieces)
+            if held >= CHUNK_PIECES:
+                out += self._looked_up(rows)
+                rows, held = [], 0
+        return out + self._looked_up(rows)
+
+    def _looked_up(self, rows: list[np.ndarray]) -> list[np.ndarray]:
+        """Ids of texts given as numbers of pieces; merges the pieces that are new first."""
+        new = [p.encode() for p in islice(self.number, len(self.size), None)]
+        if new:
+            flat, size = self.encode_pieces(new)
+            self.flat, self.size = np.r_[self.flat, flat], np.r_[self.size, size]
+        start = np.cumsum(self.size) - self.size
+        out = [self.flat[spread(start[row], self.size[row])] for row in rows]
+        if len(self.number) > KNOWN_PIECES:
+            self._forget()
         return out
 
+    def _forget(self) -> None:
+        self.number: dict[str, int] = defaultdict(count().__next__)
+        self.flat, self.size = np.empty(0, np.int32), np.empty(0, np.int64)
+
     def decode(self, ids: np.ndarray | None) -> bytes | None:
         return None if ids is None else b"".join(map(self.tokens.__getitem__, ids.tolist()))
 
