@@ -3,12 +3,25 @@
 from __future__ import annotations
 
 import os
+import uuid
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from scorewright.llm import byte_pairs, decontaminate, simhash
+from scorewright.llm import byte_pairs, decontaminate, merkle, shards, simhash, url_filter, warc
+from scorewright.llm.url_filter import Rule
+from scorewright.session import output_root
 
 RANKS = "byte_bpe_multi_50k.tiktoken"
+URL_RULES = (
+    Rule("allow", "org"),
+    Rule("block", "example.org", "/es/"),
+    Rule("block", "example.org", "/en/1"),
+    Rule("allow", "com", "/fr/"),
+    Rule("block", "com", "/de/"),
+)
+BAD_HOST = r"(^|\.)(spam-farm|casino-win|ads-track)\."
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -32,3 +45,35 @@ def token_ids(spark: SparkSession, folder: str, tokenizers: str | None = None) -
     """
     ranks = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], RANKS)
     return byte_pairs.token_report(read(spark, folder, "documents"), ranks)
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Allows or blocks every crawled page by host and path rules and a list of bad URLs.
+
+    The list holds the URLs of pages on hosts that name their trade: link farms, casinos and
+    ad trackers.
+    """
+    pages = read(spark, folder, "pages")
+    listed = pages.where(url_filter.host(F.col("url")).rlike(BAD_HOST))
+    return url_filter.judge(pages, listed, URL_RULES)
+
+
+def shuffled_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Shuffles all documents into 24 shards whose row counts are at most one apart."""
+    return shards.shuffle_into_shards(read(spark, folder, "documents"), shards=24)
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints every document and an edited version of it, and compares the two."""
+    return merkle.edit_report(read(spark, folder, "documents"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes all crawled pages to web archives, equal payloads once, and reads the records back."""
+    root = urlsplit(output_root(spark))
+    store = root if root.scheme else urlsplit(spark.sparkContext._jsc.hadoopConfiguration().get("fs.defaultFS"))
+    target = f"{store.scheme}://{store.netloc}{root.path}/archives/{uuid.uuid4().hex}"
+    packages = warc.write_packages(read(spark, folder, "pages"), target)
+    return warc.read_packages(packages, target).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    )
