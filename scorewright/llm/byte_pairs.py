@@ -27,6 +27,8 @@ CELLS = 1 << 20
 #: Pieces looked up together, and those whose ids a worker remembers before it starts afresh.
 CHUNK_PIECES = 1 << 18
 KNOWN_PIECES = 1 << 18
+#: Texts whose ids a worker holds at a time.
+ROWS = 256
 
 
 def read_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
@@ -199,13 +201,7 @@ class Tokenizer:
 
     def encode(self, text: Column) -> Column:
         """Token ids, an array of int; empty for null and empty texts."""
-        shared = self.shared
-
-        @F.pandas_udf("array<int>")
-        def ids(texts: pd.Series) -> pd.Series:
-            return pd.Series(_loaded(shared).encode(list(texts)))
-
-        return ids.asNondeterministic()(text)  # so that Spark runs it once for all that read the ids
+        return self.round_trip(text)["ids"]
 
     def decode(self, ids: Column) -> Column:
         """The bytes that the ids stand for."""
@@ -217,6 +213,23 @@ class Tokenizer:
 
         return text(ids)
 
+    def round_trip(self, text: Column) -> Column:
+        """Token ids and the bytes decoded from them, as a struct of ``ids`` and ``decoded``.
+
+        A worker holds the result of few texts at a time, whatever the size of Spark's batches.
+        """
+        shared = self.shared
+
+        @F.pandas_udf("ids array<int>, decoded binary")
+        def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+            model = _loaded(shared)
+            for texts in batches:
+                for at in range(0, len(texts), ROWS):
+                    ids = model.encode(list(texts[at : at + ROWS]))
+                    yield pd.DataFrame({"ids": ids, "decoded": [model.decode(x) for x in ids]})
+
+        return both.asNondeterministic()(text)  # so that Spark runs it once for all that read its fields
+
 
 _models: dict[int, BytePairs] = {}
 
@@ -237,10 +250,9 @@ def token_report(docs: DataFrame, ranks_path: str) -> DataFrame:
     decoded_sha256. Null texts count as empty: no tokens.
     """
     model = Tokenizer(docs.sparkSession, ranks_path)
-    ids = docs.select("doc_id", model.encode(F.col("text")).alias("ids"))
-    return ids.select(
+    return docs.select("doc_id", model.round_trip(F.col("text")).alias("own")).select("doc_id", "own.*").select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(model.decode(F.col("ids")), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )

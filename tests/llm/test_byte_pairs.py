@@ -34,3 +34,10 @@ def test_report_has_a_row_for_each_row(spark, path):
     assert sorted((r.doc_id or 0, r.n_tokens) for r in got) == [(0, 2), (0, 2), (1, 0), (1, 0)]
     assert len({r.decoded_sha256 for r in got}) == 2
     assert byte_pairs.token_report(docs.limit(0), path).count() == 0
+
+
+def test_columns_decode_to_the_text(spark, path):
+    docs = spark.createDataFrame([(n, "é" * (n % 5) + f" text {n}") for n in range(1000)], "doc_id long, text string")
+    model = byte_pairs.Tokenizer(spark, path)
+    back = docs.withColumn("ids", model.encode(docs.text)).withColumn("back", model.decode("ids").cast("string"))
+    assert back.where("back = text AND size(ids) > 0").count() == 1000
