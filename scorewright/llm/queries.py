@@ -9,7 +9,7 @@ from urllib.parse import urlsplit
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorewright.llm import byte_pairs, decontaminate, merkle, shards, simhash, url_filter, warc
+from scorewright.llm import byte_pairs, decontaminate, merkle, ngrams, passages, shards, simhash, toxicity, url_filter, warc
 from scorewright.llm.url_filter import Rule
 from scorewright.session import output_root
 
@@ -21,6 +21,8 @@ URL_RULES = (
     Rule("allow", "com", "/fr/"),
     Rule("block", "com", "/de/"),
 )
+#: Score from which a document counts as toxic.
+TOXIC_FROM = 0.3
 BAD_HOST = r"(^|\.)(spam-farm|casino-win|ads-track)\."
 
 
@@ -77,3 +79,23 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     return warc.read_packages(packages, target).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
     )
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Scores every document for toxicity; a quarter of the labels is held out to measure the model."""
+    docs = read(spark, folder, "documents").select("doc_id", "text")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    labels = read(spark, folder, "labels").select("doc_id", "toxic").where(~held_out)
+    model = toxicity.learn(docs.join(labels, "doc_id"))
+    scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.score(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Removes every run of 20 or more words that an earlier document has, or the same one earlier."""
+    return passages.repeat_report(read(spark, folder, "documents"), window=20)
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document's words are under word pairs counted over all documents."""
+    return ngrams.score_documents(read(spark, folder, "documents"))

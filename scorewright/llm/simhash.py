@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scorewright.llm.common import cut
+from scorewright.llm.common import LAST_ID, cut, fresh_name
 
 SEED = 42
 TILE = 1024
@@ -194,3 +194,14 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, radius: int = 4) -> DataF
     return prints.join(named, "print").select(
         "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id"
     )
+
+
+def keep_first_of_each(docs: DataFrame, shingle: int = 4, radius: int = 4) -> DataFrame:
+    """The rows of ``docs``, unchanged, whose doc_id is the smallest of their component.
+
+    Rows that share a doc_id count as one document, of which one row stays.
+    """
+    key = fresh_name(docs, "key")
+    of = F.coalesce("doc_id", F.lit(LAST_ID)).alias(key)
+    kept = near_duplicates(docs, shingle, radius).where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(of)
+    return docs.select("*", of).join(kept, key, "left_semi").dropDuplicates([key]).select(*docs.columns)
