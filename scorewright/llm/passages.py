@@ -95,13 +95,13 @@ def _context_rows(window: int):
     return rows
 
 
-def _window_rows(window: int):
+def _window_rows(window: int, key: str, name: str):
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            keys = batch["key"].to_numpy()
+            keys = batch[key].to_numpy()
             for first, last, data, ends in chunks(list(batch["text"])):
                 c = find_contexts(data, ends, window)
-                open_ = np.flatnonzero(listed(c.text, c.context, batch["open"][first:last]) & earliest(c.text, c.context))
+                open_ = np.flatnonzero(listed(c.text, c.context, batch[name][first:last]) & earliest(c.text, c.context))
                 owner, _, value = c.windows(open_, window)
                 yield pd.DataFrame({
                     "key": keys[c.text[owner] + first],
@@ -152,14 +152,16 @@ def with_repeats_removed(docs: DataFrame, name: str, window: int = 20) -> DataFr
         rows.mapInPandas(_context_rows(window), "key long, anchor long, context long")
         .groupBy("anchor", "context").agg(F.min("key").alias("key"))
     )
-    several = firsts.groupBy("anchor").count().where("count > 1").select("anchor", F.lit(True).alias("several"))
+    # Counting a column of ``firsts``, not rows, lets both uses of it share one shuffle.
+    several = firsts.groupBy("anchor").agg(F.count("key").alias("n")).where("n > 1").select("anchor", F.lit(True).alias("several"))
     marks = cut(
         firsts.join(several, "anchor", "left").groupBy("key")
         .agg(F.collect_list("context").alias("firsts"), F.collect_list(F.when(F.col("several"), F.col("context"))).alias("open"))
     )
+    # All columns go along, so that the texts are shuffled once for this join and the last one.
+    open_ = marks.where(F.size("open") > 0).select(F.col("key").alias(key), F.col("open").alias(name))
     windows = (
-        rows.join(marks.where(F.size("open") > 0).select("key", "open"), "key")
-        .mapInPandas(_window_rows(window), "key long, anchor long, window long")
+        docs.join(open_, key).mapInPandas(_window_rows(window, key, name), "key long, anchor long, window long")
         .groupBy("anchor", "window").agg(F.min("key").alias("key"))
         .groupBy("key").agg(F.collect_list("window").alias("windows"))
     )

@@ -12,11 +12,11 @@ def test_stages_keep_clean_documents_only(spark, tmp_path):
     rows, labels = [], []
     for n in range(400):  # "zorp" is made up for the test and marks toxic texts
         toxic = n % 8 == 0
-        rows.append((n, text(60) + (" zorp zorped" if toxic else ""), "en", "s", 0))
+        rows.append((n, text(300) + (" zorp zorped" if toxic else ""), "en", "s", 0))
         labels.append((n, 1, int(toxic)))
     item, passage = text(40), text(60)
     rows += [(1000, rows[1][1] + " end", "en", "s", 0), (1001, rows[1][1], "en", "s", 0)]
-    rows += [(1002, text(30) + " " + item, "en", "s", 0), (1003, text(80) + " zorp", "en", "s", 0)]
+    rows += [(1002, text(30) + " " + item, "en", "s", 0), (1003, text(300) + " zorp zorped", "en", "s", 0)]
     rows += [(1004, text(200) + " " + passage, "en", "s", 0), (1005, passage + "  " + text(200), "en", "s", 0)]
     rows += [(1006, None, None, None, None), (1007, "", "en", "s", 0)]
     write = lambda name, data, kind: spark.createDataFrame(data, kind).write.parquet(f"{tmp_path}/{name}.parquet")
