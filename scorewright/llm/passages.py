@@ -62,7 +62,9 @@ def find_contexts(data: np.ndarray, ends: np.ndarray, window: int) -> Contexts:
     picked = picked[inside] + inside
     new = np.flatnonzero(np.r_[True, (np.diff(picked) != 0) | (np.diff(text[inside]) != 0)][: len(inside)])
     first, last = inside[new], inside[np.r_[new[1:], len(inside)][: len(new)] - 1]
-    return Contexts(words, text, text[first], first, last, runs[picked[new]], run_hashes(words, first, last + window))
+    # 48 bits do for anchors: two that fall together only cause needless comparisons.
+    anchor = runs[picked[new]] >> np.uint64(16)
+    return Contexts(words, text, text[first], first, last, anchor, run_hashes(words, first, last + window))
 
 
 def earliest(text: np.ndarray, value: np.ndarray) -> np.ndarray:
@@ -152,11 +154,13 @@ def with_repeats_removed(docs: DataFrame, name: str, window: int = 20) -> DataFr
         rows.mapInPandas(_context_rows(window), "key long, anchor long, context long")
         .groupBy("anchor", "context").agg(F.min("key").alias("key"))
     )
-    # Counting a column of ``firsts``, not rows, lets both uses of it share one shuffle.
-    several = firsts.groupBy("anchor").agg(F.count("key").alias("n")).where("n > 1").select("anchor", F.lit(True).alias("several"))
+    # Counting a column, not rows, and a new name for the anchor let both uses of ``firsts`` share one shuffle.
+    several = firsts.groupBy("anchor").agg(F.count("key").alias("n")).where("n > 1").select(F.col("anchor").alias("several"))
     marks = cut(
-        firsts.join(several, "anchor", "left").groupBy("key")
-        .agg(F.collect_list("context").alias("firsts"), F.collect_list(F.when(F.col("several"), F.col("context"))).alias("open"))
+        firsts.join(several, F.col("anchor") == F.col("several"), "left").groupBy("key").agg(
+            F.collect_list("context").alias("firsts"),
+            F.collect_list(F.when(F.col("several").isNotNull(), F.col("context"))).alias("open"),
+        )
     )
     # All columns go along, so that the texts are shuffled once for this join and the last one.
     open_ = marks.where(F.size("open") > 0).select(F.col("key").alias(key), F.col("open").alias(name))
