@@ -19,7 +19,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorewright.llm.common import LAST_ID, cut, fresh_name
@@ -27,6 +27,9 @@ from scorewright.llm.words import BYTE_VALUES, chunks, mix, run_hashes, word_pla
 
 #: Words of an anchor.
 ANCHOR = 6
+#: Documents looked at for common anchors, and the share of them that makes an anchor common.
+SAMPLE_ROWS = 2000
+COMMON_SHARE = 0.01
 
 
 class Contexts(NamedTuple):
@@ -85,18 +88,44 @@ def listed(text: np.ndarray, value: np.ndarray, lists) -> np.ndarray:
 def _context_rows(window: int):
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            keys = batch["key"].to_numpy()
+            keys, found = batch["key"].to_numpy(), []
             for first, _, data, ends in chunks(list(batch["text"])):
                 c = find_contexts(data, ends, window)
                 own = earliest(c.text, c.context)
-                yield pd.DataFrame({
+                found.append(pd.DataFrame({
                     "key": keys[c.text[own] + first],
                     "anchor": c.anchor[own].view(np.int64), "context": c.context[own].view(np.int64),
-                })
+                }))
+            if found:  # of copies in one batch the first is enough
+                yield pd.concat(found).sort_values("key", kind="stable").drop_duplicates(["anchor", "context"])
 
     return rows
 
 
+def first_contexts(rows: DataFrame, window: int) -> DataFrame:
+    """(key, context, several): the first document of each context, and whether its anchor has others.
+
+    Rows are dealt out by anchor. Anchors that a sample finds in many documents would fill one
+    task, so theirs are dealt out by context and taken to have several.
+    """
+    kind = "key long, anchor long, context long"
+    sample = rows.sample(min(1.0, SAMPLE_ROWS / max(1, rows.count())), seed=3)
+    often = (
+        sample.mapInPandas(_context_rows(window), kind)
+        .groupBy("anchor").count().where(F.col("count") >= SAMPLE_ROWS * COMMON_SHARE).select("anchor").collect()
+    )
+    common = F.col("anchor").isin([r.anchor for r in often])
+    dealt = (
+        rows.mapInPandas(_context_rows(window), kind)
+        .withColumn("part", F.when(common, F.col("context")).otherwise(F.col("anchor"))).repartition("part")
+    )
+    same_anchor = F.count("*").over(Window.partitionBy("part", "anchor"))
+    return (
+        dealt.groupBy("part", "anchor", "context").agg(F.min("key").alias("key"))
+        .select("key", "context", ((same_anchor > 1) | common).alias("several"))
+    )
+
+
 def _window_rows(window: int, key: str, name: str):
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -150,17 +179,9 @@ def with_repeats_removed(docs: DataFrame, name: str, window: int = 20) -> DataFr
     key = fresh_name(docs, "key")
     docs = docs.withColumn(key, F.coalesce("doc_id", F.lit(LAST_ID)))
     rows = docs.select(F.col(key).alias("key"), "text")
-    firsts = (
-        rows.mapInPandas(_context_rows(window), "key long, anchor long, context long")
-        .groupBy("anchor", "context").agg(F.min("key").alias("key"))
-    )
-    # Counting a column, not rows, and a new name for the anchor let both uses of ``firsts`` share one shuffle.
-    several = firsts.groupBy("anchor").agg(F.count("key").alias("n")).where("n > 1").select(F.col("anchor").alias("several"))
     marks = cut(
-        firsts.join(several, F.col("anchor") == F.col("several"), "left").groupBy("key").agg(
-            F.collect_list("context").alias("firsts"),
-            F.collect_list(F.when(F.col("several").isNotNull(), F.col("context"))).alias("open"),
-        )
+        first_contexts(rows, window).groupBy("key")
+        .agg(F.collect_list("context").alias("firsts"), F.collect_list(F.when(F.col("several"), F.col("context"))).alias("open"))
     )
     # All columns go along, so that the texts are shuffled once for this join and the last one.
     open_ = marks.where(F.size("open") > 0).select(F.col("key").alias(key), F.col("open").alias(name))

@@ -55,3 +55,8 @@ def test_cleaned_table(spark):
 def test_very_long_text(spark):
     text = " ".join(f"v{n % 150_000}" for n in range(300_000))
     assert passages.repeat_report(spark.createDataFrame([(1, text)], "doc_id long, text string")).first().n_removed == 150_000
+
+
+def test_common_anchors_are_dealt_out_without_loss(spark, monkeypatch):
+    monkeypatch.setattr(passages, "COMMON_SHARE", 0.001)
+    test_removal_equals_all_windows(spark)
