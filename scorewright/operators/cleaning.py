@@ -21,11 +21,14 @@ def repeated_keys(df: DataFrame, key: str = "application_id") -> DataFrame:
 def drop_repeated_keys(df: DataFrame, key: str = "application_id") -> tuple[DataFrame, DataFrame]:
     """Split rows into (kept, removed): every row of a repeated key is removed, the first too.
 
-    An anti join against the repeated keys; adaptive execution broadcasts the key
-    set when it is small and splits a skewed key's partition otherwise.
+    The kept rows come from one aggregate, which reads the table once and shrinks a
+    hot key to one row per task before the shuffle. Rows without a key are removed
+    if there are several.
     """
+    others = [F.any_value(c).alias(c) for c in df.columns if c != key]
+    single = df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"), *others).where(F.col("_rows") == 1)
     reps = repeated_keys(df, key).select(key)
-    return df.join(reps, key, "left_anti"), df.join(reps, key, "left_semi")
+    return single.select(*df.columns), df.join(reps, df[key].eqNullSafe(reps[key]), "left_semi")
 
 
 def floor_values(df: DataFrame, floors: dict[str, object]) -> DataFrame:

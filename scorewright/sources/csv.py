@@ -9,13 +9,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from scorewright.sources.tables import NULL_TOKENS
 
 
+NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
+
 def _reader(spark: SparkSession):
     return (
         spark.read.option("header", True)
@@ -31,6 +34,7 @@ def safe_cast(c, dtype: T.DataType) -> Column:
     """Cast text to ``dtype``; surrounding spaces are allowed, anything else gives NULL.
 
     Non-finite doubles only arise from overflowing text here, so they become NULL too.
+    Text such as ``12d``, which Spark would read as a double, isn't a number.
     """
     col = F.col(c) if isinstance(c, str) else c
     if isinstance(dtype, T.StringType):
@@ -38,7 +42,7 @@ def safe_cast(c, dtype: T.DataType) -> Column:
     text = F.trim(col)
     out = text.try_cast(dtype)
     if isinstance(dtype, (T.DoubleType, T.FloatType)):
-        out = F.when(F.isnan(out) | (F.abs(out) == F.lit(float("inf"))), F.lit(None).cast(dtype)).otherwise(out)
+        out = F.when(~text.rlike(NUMBER) | F.isnan(out) | (F.abs(out) == F.lit(float("inf"))), F.lit(None).cast(dtype)).otherwise(out)
     return out
 
 
@@ -75,7 +79,7 @@ def write_headed_csv(df: DataFrame, path: str) -> None:
 
 def safe_name(title: Column) -> Column:
     """Lower case, runs of other characters as one underscore, trimmed, never empty or numeric-led."""
-    s = F.regexp_replace(F.lower(title), "[^a-z0-9]+", "_")
+    s = F.regexp_replace(F.lower(F.coalesce(title, F.lit(""))), "[^a-z0-9]+", "_")
     s = F.regexp_replace(s, "^_+|_+$", "")
     s = F.when(s == "", F.lit("col")).otherwise(s)
     return F.when(s.rlike("^[0-9]"), F.concat(F.lit("c_"), s)).otherwise(s)
@@ -84,7 +88,7 @@ def safe_name(title: Column) -> Column:
 def header_names(spark: SparkSession, path: str) -> DataFrame:
     """``(position, title, name)`` for the header line of a CSV file.
 
-    Repeated names get ``_2``, ``_3`` ... in column order.
+    Repeated names get ``_2``, ``_3`` ... in column order, leaving out names that other titles have.
     """
     first = (
         spark.read.option("header", False).option("multiLine", True).option("escape", '"').csv(path).limit(1)
@@ -94,17 +98,14 @@ def header_names(spark: SparkSession, path: str) -> DataFrame:
     long = first.select(F.posexplode(titles).alias("i", "title")).select(
         (F.col("i") + 1).cast("int").alias("position"), "title"
     )
-    named = long.withColumn("_base", safe_name(F.col("title")))
-    w = Window.partitionBy("_base").orderBy("position")
-    k = F.row_number().over(w)
-    return named.select(
-        "position", "title",
-        F.when(k == 1, F.col("_base")).otherwise(F.concat(F.col("_base"), F.lit("_"), k.cast("string"))).alias("name"),
-    )
-
-
-def read_with_normalised_names(spark: SparkSession, path: str) -> DataFrame:
-    """Read a headed CSV as text with its header titles turned into safe column names."""
-    names = [r["name"] for r in header_names(spark, path).orderBy("position").collect()]
-    raw = _reader(spark).csv(path)
-    return raw.toDF(*names)
+    rows = long.select("position", "title", safe_name(F.col("title")).alias("name")).orderBy("position").collect()
+    taken, named = {r["name"] for r in rows}, []
+    seen: set[str] = set()
+    for position, title, base in rows:
+        name, k = base, 1
+        while name in seen or (k > 1 and name in taken):
+            k += 1
+            name = f"{base}_{k}"
+        seen.add(name)
+        named.append((position, title, name))
+    return spark.createDataFrame(named, "position int, title string, name string")

@@ -1,9 +1,9 @@
 """A keyed table maintained by merging batches, with a commit log for exactly-once merges.
 
-Each merged batch is written as a new version folder; a one-row log entry is
-appended only after the version is complete.  A batch whose id is in the log is
-never applied again, and a batch interrupted before its log entry is simply
-rewritten on the next run, so merges survive a stop and restart.
+Each merge writes a new version folder and then logs the version's number, with the
+days it merged and their row counts.  The highest logged number is the current
+version, in whatever order the days came.  A merge interrupted before its log entry
+is written again on the next run, so merges survive a stop and restart.
 """
 
 from __future__ import annotations
@@ -29,26 +29,31 @@ class KeyedTable:
         except AnalysisException:
             return None
 
-    def committed(self) -> set[int]:
+    def merged(self) -> dict[int, int]:
+        """Days merged so far, with the rows each had when it was last merged."""
         log = self._log()
-        return set() if log is None else {r["batch"] for r in log.select("batch").distinct().collect()}
+        if log is None:
+            return {}
+        last = log.groupBy("day").agg(F.max_by("rows", "version").alias("rows"))
+        return {r["day"]: r["rows"] for r in last.collect()}
 
-    def current(self) -> DataFrame | None:
+    def version(self) -> int:
+        """Number of the current version; 0 before the first merge."""
         log = self._log()
-        if log is None:
-            return None
-        last = log.agg(F.max("batch").alias("b")).first()["b"]
-        return self.spark.read.parquet(f"{self.path}/v={last}")
-
-    def apply(self, batch: int, rows: DataFrame) -> bool:
-        """Merge ``rows`` as batch ``batch`` unless that batch is already committed."""
-        if batch in self.committed():
-            return False
-        cur = self.current()
+        return 0 if log is None else log.agg(F.max("version")).first()[0]
+
+    def current(self) -> DataFrame | None:
+        last = self.version()
+        return self.spark.read.parquet(f"{self.path}/v={last}") if last else None
+
+    def apply(self, days: dict[int, int], rows: DataFrame) -> None:
+        """Merge ``rows``, which are all rows of ``days``; merging a row again changes nothing."""
+        last, cur = self.version(), self.current()
         both = rows if cur is None else cur.unionByName(rows.select(*cur.columns))
-        self.merge_rows(both).write.mode("overwrite").parquet(f"{self.path}/v={batch}")
-        self.spark.createDataFrame([(int(batch),)], "batch long").write.mode("append").parquet(f"{self.path}/_log")
-        return True
+        self.merge_rows(both).write.mode("overwrite").parquet(f"{self.path}/v={last + 1}")
+        entries = [(last + 1, day, n) for day, n in days.items()]
+        entries = self.spark.createDataFrame(entries, "version long, day long, rows long")
+        entries.coalesce(1).write.mode("append").parquet(f"{self.path}/_log")
 
 
 def latest_per_key(key: str, order: Sequence[str], columns: Sequence[str]) -> Callable[[DataFrame], DataFrame]:

@@ -30,9 +30,8 @@ def feed_stream(spark: SparkSession, folder: str, name: str, schema: T.StructTyp
     """The files of feed ``name`` in ``folder`` as a stream."""
     return (
         spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{name}*.parquet")
         .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(folder)
+        .parquet(f"{folder}/{name}*.parquet")  # a file of that name, or a folder of part files
     )
 
 
@@ -189,7 +188,8 @@ def stream_score_applications(spark: SparkSession, folder: str) -> DataFrame:
     table = KeyedTable(spark, sink, latest_pair)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        table.apply(batch_id, batch.select(*PAIR_COLUMNS))
+        if batch_id not in table.merged():
+            table.apply({batch_id: 0}, batch.select(*PAIR_COLUMNS))
 
     q = _pair_streams(spark, folder).writeStream.foreachBatch(merge).option("checkpointLocation", ckpt).start()
     _run_to_end(q)

@@ -1,11 +1,11 @@
 """Current-state tables of the feeds, merged in batches of arrival days.
 
-A feed's rows arrive by UTC day of their arrival time.  Consecutive days are
-grouped into batches (``days_per_batch``); each batch is merged into a keyed
-table that keeps, per application, the row with the latest arrival (ties go to
-the greater row in table order).  The merge rule is a maximum, so the final
-table does not depend on the batch size, and the commit log makes a stopped
-run resume after its last committed batch.
+A feed's rows arrive by UTC day of their arrival time.  A run merges the days that
+are new, or have more rows than when they were merged, into a keyed table that keeps,
+per application, the row with the latest arrival (ties go to the greater row in table
+order).  A run that finds many such days merges up to ``days_per_merge`` at a time.
+The merge rule is a maximum, so the final table does not depend on the order of the
+days, on how many are merged at a time, or on a stop and restart.
 """
 
 from __future__ import annotations
@@ -20,30 +20,29 @@ from scorewright.session import output_root
 from scorewright.sources import tables
 from scorewright.streaming.keyed import KeyedTable, latest_per_key
 
-DAYS_PER_BATCH = 92
+DAYS_PER_MERGE = 92
+#: Stands for the day of rows without an arrival time.
+NO_DAY = -(2**31)
 
 
-def arrival_batch(ts_col: str, days_per_batch: int):
-    """Batch number of a row: whole UTC days since the epoch, divided into groups."""
-    day = F.floor(F.unix_micros(F.col(ts_col)) / F.lit(86_400_000_000))
-    return F.floor(day / F.lit(days_per_batch)).cast("long")
+def arrival_day(ts_col: str):
+    """Whole UTC days from the epoch to a row's arrival."""
+    day = F.floor(F.unix_micros(F.col(ts_col)) / F.lit(86_400_000_000)).cast("long")
+    return F.coalesce(day, F.lit(NO_DAY).cast("long"))
 
 
 def merge_by_arrival(
-    spark: SparkSession, feed: DataFrame, arrival: str, state_path: str, days_per_batch: int = DAYS_PER_BATCH
+    spark: SparkSession, feed: DataFrame, arrival: str, state_path: str, days_per_merge: int = DAYS_PER_MERGE
 ) -> DataFrame:
-    """Merge ``feed`` batch by batch (oldest first) into the keyed table at ``state_path``."""
+    """Merge the days of ``feed`` that changed, oldest first, into the keyed table at ``state_path``."""
     table = KeyedTable(spark, state_path, latest_per_key(KEY, [arrival], feed.columns))
-    batched = feed.withColumn("_batch", arrival_batch(arrival, days_per_batch))
-    batch_ids = sorted(r["_batch"] for r in batched.select("_batch").distinct().collect() if r["_batch"] is not None)
-    done = table.committed()
-    for b in batch_ids:
-        if b in done:
-            continue
-        table.apply(b, batched.where(F.col("_batch") == b).drop("_batch"))
-    undated = batched.where(F.col("_batch").isNull()).drop("_batch")
-    if not undated.isEmpty():
-        table.apply(max(batch_ids, default=-1) + 1, undated)
+    dated = feed.withColumn("_day", arrival_day(arrival))
+    merged = table.merged()
+    counts = {r["_day"]: r["count"] for r in dated.groupBy("_day").count().collect()}
+    pending = sorted(day for day, n in counts.items() if merged.get(day) != n)
+    for at in range(0, len(pending), days_per_merge):
+        days = pending[at : at + days_per_merge]
+        table.apply({d: counts[d] for d in days}, dated.where(F.col("_day").isin(days)).drop("_day"))
     out = table.current()
     return out.select(*feed.columns) if out is not None else feed.limit(0)
 
