@@ -1,7 +1,8 @@
 """Structured Streaming jobs over the feeds.
 
 Each feed is read as a file stream from its folder (only the feed's own files,
-by name), so new files dropped there are picked up by the next trigger.  Every
+by name).  A run takes all files that are new since the last one in one trigger, so
+their order and number don't matter, also where a watermark drops old state.  Every
 query keeps a checkpoint, so a stopped query resumes without losing or
 repeating rows; results go to file sinks (or keyed tables) and are read back.
 """
@@ -26,13 +27,9 @@ POINTS_CUTOFF = 400.0
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def feed_stream(spark: SparkSession, folder: str, name: str, schema: T.StructType, files_per_trigger: int = 1) -> DataFrame:
+def feed_stream(spark: SparkSession, folder: str, name: str, schema: T.StructType) -> DataFrame:
     """The files of feed ``name`` in ``folder`` as a stream."""
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(f"{folder}/{name}*.parquet")  # a file of that name, or a folder of part files
-    )
+    return spark.readStream.schema(schema).parquet(f"{folder}/{name}*.parquet")  # one file, or a folder of part files
 
 
 def _paths(spark: SparkSession, job: str, folder: str) -> tuple[str, str]:
@@ -87,8 +84,9 @@ def daily_counts(stream: DataFrame) -> DataFrame:
         F.when(F.col(LABEL) == 1, F.lit("bad")),
         F.when(F.col(LABEL).isNull(), F.lit("reject")),
     )
+    utc_day = F.date_from_unix_date(F.floor(F.unix_micros("applied_at") / 86_400_000_000).cast("int"))
     tokens = stream.where(F.col("applied_at").isNotNull()).select(
-        F.to_date(F.col("applied_at")).alias("day"), KEY, F.explode(F.filter(kinds, lambda k: k.isNotNull())).alias("kind")
+        utc_day.alias("day"), KEY, F.explode(F.filter(kinds, lambda k: k.isNotNull())).alias("kind")
     )
     once = tokens.dropDuplicates(["day", KEY, "kind"])
     return once.groupBy("day").agg(
@@ -115,7 +113,9 @@ def stream_daily_applications(spark: SparkSession, folder: str) -> DataFrame:
 def feed_pairs(demo: DataFrame, bur: DataFrame) -> DataFrame:
     """Stream-stream join: same key, labels equal or both NULL, pulled within 90 days of loading.
 
-    The time bound lets both sides' state be dropped once the watermarks pass it.
+    The time bound lets both sides' state be dropped once the watermarks pass it.  A watermark
+    moves after a trigger, so only rows that come in a later run than rows more than ``WATERMARK``
+    younger are too late.
     """
     d = demo.withWatermark("loaded_at", WATERMARK).select(
         F.col(KEY).alias("d_key"), F.col(LABEL).alias("d_label"), "loaded_at", "age", "income"
