@@ -25,6 +25,7 @@ from scorewright.functions.scoring import logistic
 # shallow; depth 6 plays that part here (unpruned depth-30 trees overfit the
 # rebalanced rows and rank held-out applicants worse).
 TREE_MIN_LEAF = 7
+TREE_MIN_SPLIT = 20
 TREE_MAX_DEPTH = 6
 FOREST_FEATURES_PER_SPLIT = "5"
 FOREST_MAX_DEPTH = 6
@@ -97,6 +98,16 @@ def information_matrix(df: DataFrame, intercept: float, coefs: dict[str, float])
     return m
 
 
+def aliased_term(info: np.ndarray, names: Sequence[str]) -> str | None:
+    """The first term that is a linear combination of the intercept and the terms before it."""
+    size = np.sqrt(np.diag(info))
+    for k, name in enumerate(names, 1):
+        own = slice(0, k + 1)
+        if not size[k] or np.linalg.eigvalsh(info[own, own] / np.outer(size[own], size[own]))[0] < 1e-9:
+            return name
+    return None
+
+
 def variance_inflation(info: np.ndarray) -> list[float]:
     """Diagonal of the inverse of the correlation matrix of inverse(X'WX), intercept dropped."""
     v = np.linalg.inv(info)[1:, 1:]
@@ -130,13 +141,30 @@ def predict_bad(model, df: DataFrame, features: Sequence[str], keep: Sequence[st
     return out.select(*keep, vector_to_array("probability")[1].alias("p_bad"), *(["leaf"] if "leaf" in out.columns else []))
 
 
-def leaf_rules(tree_model, features: Sequence[str]) -> list[tuple[int, str]]:
-    """(leaf index, conditions) for each leaf, numbered left to right as MLlib numbers them."""
-    out: list[tuple[int, str]] = []
+def predict_tree(model, df: DataFrame, features: Sequence[str], keep: Sequence[str]) -> DataFrame:
+    """``keep`` columns plus p_bad, the bad share of the row's leaf, and the leaf's number in ``tree_leaves``."""
+    number, share = [], []
+    for n, (size, p_bad, _) in enumerate(tree_leaves(model, features)):
+        number += [F.lit(n)] * size
+        share += [F.lit(p_bad)] * size
+    grown = F.col("leaf").cast("int")
+    return model.transform(assemble(df, features)).select(
+        *keep, F.get(F.array(*share), grown).alias("p_bad"), F.get(F.array(*number), grown).alias("leaf")
+    )
+
+
+def tree_leaves(tree_model, features: Sequence[str]) -> list[tuple[int, float, str]]:
+    """(leaves as grown, bad share, conditions) for each leaf, left to right.
+
+    MLlib has no least number of rows for a split, so splits of nodes with fewer than
+    ``TREE_MIN_SPLIT`` rows are taken back here: all leaves grown below such a node are one.
+    """
+    out: list[tuple[int, float, str]] = []
 
     def walk(node, conds):
-        if node.getClass().getSimpleName() == "LeafNode":
-            out.append((len(out), " and ".join(conds) if conds else "all"))
+        stats = node.impurityStats()
+        if node.getClass().getSimpleName() == "LeafNode" or stats.count() < TREE_MIN_SPLIT:
+            out.append((node.numDescendants() // 2 + 1, float(stats.prob(1.0)), " and ".join(conds) if conds else "all"))
             return
         split = node.split()
         name = features[split.featureIndex()]

@@ -1,12 +1,14 @@
 """Model queries: logistic scorecards, trees, forests, reject inference and the scorecard.
 
-Fitted models are small and are kept per (folder, model) for the life of the
-Python process, so queries that share a model fit it once.
+Fitted models are small and are kept per (folder, model) until a file of the feeds
+changes, so queries that share a model fit it once.
 """
 
 from __future__ import annotations
 
 import math
+import warnings
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -27,6 +29,7 @@ from scorewright.plans.modelling_data import (
 )
 from scorewright.schemas import DEMOGRAPHIC_WOE, KEY, LABEL, LOGISTIC_FEATURES, WOE_COLUMNS
 from scorewright.session import output_root
+from scorewright.sources.tables import table_path
 
 FOREST_TREES = 1000
 REFIT_TREES = 2000
@@ -35,17 +38,24 @@ REJECT_CUTOFF = 0.2673737
 SCORECARD_CUTOFF = 356.0
 STEP_P_VALUE = 0.05
 
-_fitted: dict[tuple, object] = {}
+_fitted: dict[tuple, tuple[int, object]] = {}
 
 
-def _memo(key: tuple, build):
-    from pyspark.sql import SparkSession as _S
+def feed_state(spark: SparkSession, folder: str) -> int:
+    """A number that changes when a file of the feeds is added, removed or written anew."""
+    paths = [table_path(folder, name) for name in ("demographics", "bureau", "feature_breaks")]
+    files = spark.read.format("binaryFile").load(paths)
+    return files.agg(F.bit_xor(F.xxhash64("path", "modificationTime", "length"))).first()[0]
+
 
-    active = _S.getActiveSession()
-    key = (active.sparkContext.applicationId if active else None, *key)
-    if key not in _fitted:
-        _fitted[key] = build()
-    return _fitted[key]
+def _memo(key: tuple, build):
+    """What ``build`` returns, kept under (name, folder, ...) while the folder's feeds stay the same."""
+    spark = SparkSession.getActiveSession()
+    state = feed_state(spark, key[1])
+    key = (spark.sparkContext.applicationId, *key)
+    if key not in _fitted or _fitted[key][0] != state:
+        _fitted[key] = state, build()
+    return _fitted[key][1]
 
 
 def _model_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -104,24 +114,37 @@ def _fit_aic(table: DataFrame, feats: list[str]) -> tuple[float, list[dict], obj
 
 def backward_elimination(spark: SparkSession, folder: str) -> DataFrame:
     """Refit on shrinking feature sets, dropping the least significant term (p > 0.05) each step."""
-    table = _model_table(spark, folder)
-    feats = list(WOE_COLUMNS)
+    rows = eliminate(_model_table(spark, folder), WOE_COLUMNS)
+    return spark.createDataFrame(rows, "step int, n_terms int, dropped string, aic double")
+
+
+def eliminate(table: DataFrame, features: Sequence[str]) -> list[tuple[int, int, str | None, float]]:
+    """(step, terms, dropped term, AIC) of each fit of a backward elimination.
+
+    Where terms depend on each other the fit is singular and has no p-values: a warning names
+    the first term that the others replace, and that one is dropped.
+    """
+    feats = list(features)
     rows, dropped, step = [], None, 0
     while True:
-        aic, terms, _ = _fit_aic(table, feats)
+        aic, terms, model = _fit_aic(table, feats)
         rows.append((step, len(feats), dropped, aic))
-        cand = [t for t in terms if t["term"] != "intercept"]
-        singular = [t for t in cand if t["p_value"] != t["p_value"]]
-        worst = singular[0] if singular else max(cand, key=lambda t: t["p_value"]) if cand else None
-        if worst is None or (not singular and worst["p_value"] <= STEP_P_VALUE):
+        alias = None
+        if any(math.isnan(t["p_value"]) for t in terms):
+            alias = models.aliased_term(models.information_matrix(table, *_coefs(model, feats)), feats)
+            if alias is None:
+                raise ValueError(f"no p-values for the fit on {feats}, though no term depends on others")
+            warnings.warn(f"singular fit: {alias} is a linear combination of other terms")
+        worst = max((t for t in terms if t["term"] != "intercept"), key=lambda t: t["p_value"])
+        if alias is None and worst["p_value"] <= STEP_P_VALUE:
             break
-        feats.remove(worst["term"])
-        dropped, step = worst["term"], step + 1
+        dropped, step = alias or worst["term"], step + 1
+        feats.remove(dropped)
         if not feats:
             aic, _, _ = _fit_aic_intercept(table)
             rows.append((step, 0, dropped, aic))
             break
-    return spark.createDataFrame(rows, "step int, n_terms int, dropped string, aic double")
+    return rows
 
 
 def _fit_aic_intercept(table: DataFrame):
@@ -230,22 +253,22 @@ def _train_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def tree_gini(spark: SparkSession, folder: str) -> DataFrame:
     """Gini classification tree on the rebalanced training rows, scored on held-out rows."""
-    return models.predict_bad(_tree(spark, folder, "gini"), _test_rows(spark, folder), WOE_COLUMNS, [KEY, LABEL]).select(KEY, LABEL, "p_bad")
+    return models.predict_tree(_tree(spark, folder, "gini"), _test_rows(spark, folder), WOE_COLUMNS, [KEY, LABEL]).select(KEY, LABEL, "p_bad")
 
 
 def tree_entropy(spark: SparkSession, folder: str) -> DataFrame:
     """The same tree grown on information gain, scored on held-out rows."""
-    return models.predict_bad(_tree(spark, folder, "entropy"), _test_rows(spark, folder), WOE_COLUMNS, [KEY, LABEL]).select(KEY, LABEL, "p_bad")
+    return models.predict_tree(_tree(spark, folder, "entropy"), _test_rows(spark, folder), WOE_COLUMNS, [KEY, LABEL]).select(KEY, LABEL, "p_bad")
 
 
 def tree_segments(spark: SparkSession, folder: str) -> DataFrame:
     """Rows, bads, bad rate and conditions per leaf of the Gini tree over its training rows."""
     model = _tree(spark, folder, "gini")
     train = _train_rows(spark, folder)
-    leaves = models.assemble(train, WOE_COLUMNS)
-    scored = model.transform(leaves).select(F.col("leaf").cast("int").alias("_leaf"), LABEL)
+    scored = models.predict_tree(model, train, WOE_COLUMNS, [LABEL]).withColumnRenamed("leaf", "_leaf")
     counts = scored.groupBy("_leaf").agg(F.count(F.lit(1)).cast("bigint").alias("n"), F.count_if(F.col(LABEL) == 1).cast("bigint").alias("n_bad"))
-    rules = spark.createDataFrame(models.leaf_rules(model, WOE_COLUMNS), "_leaf int, rule string")
+    rules = [(n, rule) for n, (_, _, rule) in enumerate(models.tree_leaves(model, WOE_COLUMNS))]
+    rules = spark.createDataFrame(rules, "_leaf int, rule string")
     return counts.join(F.broadcast(rules), "_leaf", "left").select(
         F.concat(F.lit("leaf_"), F.col("_leaf").cast("string")).alias("leaf"), "n", "n_bad",
         (F.col("n_bad") / F.col("n")).alias("bad_rate"), "rule",
