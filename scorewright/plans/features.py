@@ -15,11 +15,6 @@ from scorewright.schemas import FEATURES, KEY, LABEL, NUMERIC_FEATURES, WOE_COLU
 IV_SCREEN = 0.01
 
 
-def application_base(spark: SparkSession, folder: str) -> DataFrame:
-    """Clean modelling base: one repaired row per application found once in each feed."""
-    return base.application_base(spark, folder)
-
-
 def feature_bins(spark: SparkSession, folder: str) -> DataFrame:
     """Every feature of the clean base mapped to its bin."""
     return base.feature_bins(spark, folder)

@@ -7,10 +7,12 @@ lets the small fitted tables be reused.  Earlier outputs are replaced whole.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorewright.operators import woe
+from scorewright.operators import cleaning, woe
 from scorewright.plans import base
 from scorewright.schemas import FEATURES, KEY, LABEL, NUMERIC_FEATURES
 from scorewright.session import output_root
@@ -24,6 +26,19 @@ def _write(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def application_base(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes the clean modelling base: one repaired row per application found once in each feed.
+
+    All rows of keys that a feed repeats are set aside in ``repeated`` beside the base. Each run
+    writes into a folder of its own.
+    """
+    root = f"{output_root(spark)}/application_base/{uuid.uuid4().hex}"
+    for name, feed in (("demographics", tables.demographics), ("bureau", tables.bureau)):
+        _, repeated = cleaning.drop_repeated_keys(feed(spark, folder), KEY)
+        repeated.write.parquet(f"{root}/repeated/{name}")
+    return _write(base.application_base(spark, folder), f"{root}/base")
+
+
 def scorecard_build(spark: SparkSession, folder: str) -> DataFrame:
     """Raw feeds to the clean base, bins, WOE, encoded tables and the ranked IV."""
     root = f"{output_root(spark)}/scorecard_build"

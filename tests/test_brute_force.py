@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from scorewright.operators import cleaning, sampling
 from scorewright.operators.order import ordered_rank
-from scorewright.plans import features, modelling, modelling_data
+from scorewright.plans import base, features, jobs, modelling, modelling_data
 from scorewright.schemas import KEY, LABEL, LOGISTIC_FEATURES
 
 
@@ -86,7 +86,7 @@ def test_random_split_has_exact_count_under_any_partitioning(spark, sf0001):
     a = modelling_data.random_split(spark, sf0001).toPandas()
     n = len(a)
     assert (a["split"] == "train").sum() == int(0.7 * n)
-    ab = features.application_base(spark, sf0001).where(F.col(LABEL).isNotNull()).select(KEY).repartition(5)
+    ab = base.application_base(spark, sf0001).where(F.col(LABEL).isNotNull()).select(KEY).repartition(5)
     b = sampling.random_split(ab, KEY, modelling_data.RANDOM_SPLIT_SEED).toPandas()
     assert a.sort_values(KEY).reset_index(drop=True).equals(b[[KEY, "split"]].sort_values(KEY).reset_index(drop=True))
 
@@ -121,3 +121,17 @@ def test_column_modes_match_pandas(spark):
     counts = pd.Series([v for v in vals if v is not None]).value_counts()
     assert row["mode"] == min(counts[counts == counts.max()].index)
     assert row["filled"] == 3
+
+
+def test_rows_of_repeated_keys_are_set_aside(spark, odd, tmp_path):
+    setting = "spark.scorewright.outputDir"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, str(tmp_path))
+    try:
+        jobs.application_base(spark, odd)
+    finally:
+        spark.conf.set(setting, before)
+    (run,) = (tmp_path / "application_base").iterdir()
+    for name in ("demographics", "bureau"):
+        keys = spark.read.parquet(f"{odd}/{name}.parquet").select(KEY).toPandas()[KEY]
+        assert spark.read.parquet(f"{run}/repeated/{name}").count() == keys.duplicated(keep=False).sum() > 0
