@@ -56,26 +56,6 @@ def right_closed_bin(c, breaks: Sequence[float]) -> Column:
     return F.when(inside, expr.otherwise(F.lit(None).cast("string")))
 
 
-def right_closed_lower(c, breaks: Sequence[float]) -> Column:
-    """Lower break of the value's right-closed bin (sort key of the bin)."""
-    col = as_col(c)
-    ks = sorted(float(b) for b in breaks)
-    expr = None
-    for lo, hi in zip(ks[:-1], ks[1:]):
-        cond = col <= F.lit(hi)
-        expr = F.when(cond, F.lit(lo)) if expr is None else expr.when(cond, F.lit(lo))
-    inside = (col > F.lit(ks[0])) & (col <= F.lit(ks[-1]))
-    return F.when(inside, expr)
-
-
-def even_grid(lo: float, hi: float, n: int) -> list[float]:
-    """``n`` evenly spaced points from ``lo`` to ``hi``, each computed as lo + i*step."""
-    if n == 1:
-        return [float(lo)]
-    step = (hi - lo) / (n - 1)
-    return [lo + i * step for i in range(n)]
-
-
 def grid_cell(c, grid: Sequence[float]) -> Column:
     """Index of the last grid point ``<=`` the value (-1 below the first point).
 

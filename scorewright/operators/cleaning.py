@@ -61,16 +61,10 @@ def column_modes(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     )
 
 
-def column_medians(df: DataFrame, cols: Sequence[str]) -> dict[str, float | None]:
-    """Exact medians of the non-null values (the mean of the two middle ones when even)."""
-    row = df.agg(*[F.median(F.col(c).cast("double")).alias(c) for c in cols]).first()
-    return {c: row[c] for c in cols}
-
-
 def median_subquery(df: DataFrame, col: str) -> Column:
     """Exact median of a column as a scalar subquery.
 
-    Unlike :func:`column_medians` nothing runs while the plan is built; the
+    Nothing runs while the plan is built; the
     subquery is a single partial-then-final aggregate executed with the query.
     """
     return df.agg(F.median(F.col(col).cast("double"))).scalar()

@@ -73,11 +73,6 @@ def classification_report(cm: DataFrame) -> DataFrame:
     )
 
 
-def sweep_grid(lo: float, hi: float, n: int = 100) -> list[float]:
-    """Cut-offs ``lo + i * (hi - lo) / (n - 1)`` for i = 0 .. n-1."""
-    return [lo + i * (hi - lo) / (n - 1) for i in range(n)]
-
-
 def cutoff_sweep(df: DataFrame, label: str, score: str, grid: Sequence[float]) -> DataFrame:
     """Sensitivity, specificity and accuracy at each cut-off (class 1 when score >= cut-off).
 

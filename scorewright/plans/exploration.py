@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from scorewright.operators import explore
 from scorewright.plans import base
-from scorewright.schemas import KEY, LABEL, NUMERIC_FEATURES, TEXT_FEATURES
+from scorewright.schemas import LABEL, NUMERIC_FEATURES, TEXT_FEATURES
 
 # (x, y) pairs whose mean of y per value of x and label the analysis charts.
 GROUPED_MEAN_PAIRS = [
@@ -107,7 +107,3 @@ def box_stats(spark: SparkSession, folder: str) -> DataFrame:
     return explore.box_stats(long, ["feature", LABEL], "value").select(
         "feature", LABEL, "q1", "median", "q3", "iqr", "lower_whisker", "upper_whisker", "outliers"
     )
-
-
-def preview_columns() -> list[str]:
-    return [KEY, "age", "income", "dpd30_12m", "utilization", "balance", LABEL]
