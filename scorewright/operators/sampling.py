@@ -2,34 +2,20 @@
 
 Randomness comes from hashing the seed with the key, never from ``rand()``, so
 a split or a draw depends only on the seed and the data, not on partitioning.
-
-The SMOTE neighbour search is exact without an all-pairs join: equal feature
-vectors are collapsed with their counts, each vector looks for neighbours in
-grid cells of growing radius (a vector within distance r of another differs by
-at most r in every coordinate, so the adjacent cells hold every candidate), and
-a vector stops searching once the rows inside its radius cover the neighbours
-it needs.  Copies of one vector never pair with each other: their nearest rows
-are the group's own smallest keys.
 """
 
 from __future__ import annotations
 
-import itertools
-import math
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scorewright.operators.neighbours import nearest_rows
 from scorewright.operators.order import ordered_rank
-from scorewright.session import checkpoint_dir
 
 MAX_NEIGHBOURS = 5
-GRID_COORDS = 3
-START_RADIUS = 0.05
-# Vector tables up to this many rows are broadcast to the rows that use them.
-BROADCAST_ROWS = 200_000
 
 
 def unit_hash(seed: int, *cols) -> Column:
@@ -60,142 +46,25 @@ def stratified_split(df: DataFrame, key: str, label: str, seed: int, train_share
     return joined.withColumn(out, F.when(F.col("_r") <= n_train, "train").otherwise("test")).drop("_r", "_Nc")
 
 
-def _scaled_vectors(minority: DataFrame, key: str, features: Sequence[str]) -> tuple[DataFrame, list[str]]:
-    """Features divided by their range among these rows; zero-range features left out."""
-    agg = minority.agg(*[F.min(f).alias(f"lo_{f}") for f in features], *[F.max(f).alias(f"hi_{f}") for f in features]).first()
-    used = [f for f in features if agg[f"hi_{f}"] is not None and agg[f"hi_{f}"] > agg[f"lo_{f}"]]
-    vec = F.array(*[(F.col(f) / F.lit(float(agg[f"hi_{f}"] - agg[f"lo_{f}"]))) for f in used]) if used else F.array()
-    return minority.select(key, vec.alias("vec")), used
-
-
-def _distance(a: str, b: str) -> Column:
-    return F.sqrt(F.aggregate(F.zip_with(F.col(a), F.col(b), lambda x, y: (x - y) * (x - y)), F.lit(0.0), lambda s, v: s + v))
-
-
-def starting_radius(vectors: DataFrame, n_vec: int, k: int, probes: int = 32) -> float:
-    """Typical distance to the k-th nearest vector, from a few probe vectors.
-
-    The probes (a bounded, hash-chosen handful) are inlined as literals; each
-    vector's distance to every probe feeds a mergeable quantile sketch, so the
-    estimate costs one pass and no join.  It only sets where the exact search
-    starts, never what it returns.
-    """
-    picked = [r["vec"] for r in vectors.orderBy(F.xxhash64("vid"), "vid").select("vec").limit(probes).collect()]
-    if not picked or n_vec <= 1:
-        return START_RADIUS
-    lits = F.array(*[F.array(*[F.lit(float(x)) for x in v]) for v in picked])
-    dists = vectors.select(
-        F.posexplode(F.transform(lits, lambda p: F.sqrt(F.aggregate(
-            F.zip_with(F.col("vec"), p, lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda s, v: s + v)))).alias("probe", "d")
-    )
-    share = min(1.0, (k + 1) / n_vec)
-    per_probe = dists.groupBy("probe").agg(F.percentile_approx("d", share, 1000).alias("r"))
-    est = per_probe.agg(F.percentile_approx("r", 0.5, 1000).alias("r")).first()["r"]
-    return float(est) if est and est > 0 else START_RADIUS
-
-
-def nearest_neighbours(minority: DataFrame, key: str, features: Sequence[str], k: int = MAX_NEIGHBOURS) -> DataFrame:
-    """``(key, neighbours)``: each row's k nearest other rows, ties by key, exact."""
-    spark = minority.sparkSession
-    checkpoint_dir(spark)
-    rows, used = _scaled_vectors(minority, key, features)
-    dim = max(1, len(used))
-    # Collapse equal vectors; keep the k+1 smallest keys of each (enough for any member).
-    ranked = ordered_rank(rows, [F.col(key).asc()], partition_by=["vec"], rank_col="_kr")
-    vectors = ranked.groupBy("vec").agg(
-        F.count(F.lit(1)).alias("cnt"),
-        F.sort_array(F.collect_list(F.when(F.col("_kr") <= k + 1, F.col(key)))).alias("ids"),
-    ).withColumn("vid", F.xxhash64("vec"))
-    vectors = vectors.checkpoint(eager=True)
-    n_vec = vectors.count()
-    coords = list(range(min(GRID_COORDS, len(used))))
-    if used:
-        spread = vectors.agg(*[F.variance(F.col("vec")[i]).alias(f"v{i}") for i in range(len(used))]).first()
-        order = sorted(range(len(used)), key=lambda i: -(spread[f"v{i}"] or 0.0))
-        coords = order[: min(GRID_COORDS, len(used))]
-
-    pending = vectors.where(F.col("cnt") - 1 < k).select("vid", "vec", (F.lit(k) - (F.col("cnt") - 1)).cast("long").alias("need"))
-    found = []
-    radius = starting_radius(vectors, n_vec, k) if used else START_RADIUS
-    limit = math.sqrt(dim) + 1e-9
-    offsets = list(itertools.product((-1, 0, 1), repeat=len(coords)))
-    while True:
-        pending = pending.checkpoint(eager=True)
-        if pending.isEmpty():
-            break
-        last = radius >= limit
-        r = F.lit(float(radius))
-
-        def cell(vcol: str) -> Column:
-            return F.array(*[F.floor(F.col(vcol)[i] / r).cast("long") for i in coords])
-
-        cands = vectors.select(F.col("vid").alias("u_vid"), F.col("vec").alias("u_vec"), "cnt", "ids", cell("vec").alias("_cell"))
-        shifts = F.array(*[F.array(*[F.lit(o) for o in off]) for off in offsets]) if coords else F.array(F.array())
-        queries = pending.select(
-            "vid", "vec", "need",
-            F.explode(F.transform(shifts, lambda s: F.zip_with(cell("vec"), s, lambda a, b: a + b))).alias("_cell"),
-        )
-        pairs = queries.join(cands, "_cell").where(F.col("u_vid") != F.col("vid"))
-        pairs = pairs.withColumn("dist", _distance("vec", "u_vec"))
-        if not last:
-            pairs = pairs.where(F.col("dist") <= r)
-        within = pairs.select("vid", "need", "u_vid", "dist", "cnt", "ids")
-        cover = within.groupBy("vid").agg(F.sum("cnt").alias("_have"))
-        done_ids = pending.join(cover, "vid", "left").where(
-            F.lit(last) | (F.coalesce(F.col("_have"), F.lit(0)) >= F.col("need"))
-        ).select("vid")
-        done = within.join(done_ids, "vid", "left_semi")
-        picked = done.select("vid", "need", "dist", F.explode("ids").alias("nid"))
-        w = Window.partitionBy("vid").orderBy("dist", "nid")
-        picked = picked.withColumn("_o", F.row_number().over(w)).where(F.col("_o") <= F.col("need"))
-        found.append(
-            picked.groupBy("vid").agg(F.sort_array(F.collect_list(F.struct("dist", "nid"))).alias("others")).checkpoint(eager=True)
-        )
-        pending = pending.join(done_ids, "vid", "left_anti")
-        if last:
-            break
-        radius = min(radius * 2.0, limit)
-
-    key_type = minority.schema[key].dataType.simpleString()
-    no_ids = F.array().cast(f"array<{key_type}>")
-    if found:
-        others = found[0]
-        for f in found[1:]:
-            others = others.unionByName(f)
-        far = F.coalesce(F.transform("others", lambda s: s["nid"]), no_ids)
-        vec_nb = vectors.join(others, "vid", "left").select("vec", "cnt", "ids", far.alias("far"))
-    else:
-        vec_nb = vectors.select("vec", "cnt", "ids", no_ids.alias("far"))
-    vec_nb = F.broadcast(vec_nb) if n_vec <= BROADCAST_ROWS else vec_nb
-    joined = rows.join(vec_nb, "vec")
-    own = F.filter(F.col("ids"), lambda i: i != F.col(key))
-    nb = F.slice(F.concat(own, F.col("far")), 1, k)
-    return joined.select(key, nb.alias("neighbours"))
-
-
 def smote(
     minority: DataFrame, key: str, features: Sequence[str], per_row: int = 3, k: int = MAX_NEIGHBOURS, seed: int = 1
 ) -> DataFrame:
     """``per_row`` synthetic rows per minority row: x + u (n - x), n one of x's k nearest rows.
 
-    Output: parent_id, neighbour_id and the features.
+    Output: parent_id, neighbour_id and the features.  A row without any other row gets none.
     """
-    nbs = nearest_neighbours(minority, key, features, k)
-    draws = nbs.where(F.size("neighbours") > 0).select(
-        F.col(key).alias("parent_id"), "neighbours", F.explode(F.sequence(F.lit(0), F.lit(per_row - 1))).alias("_s")
+    found = nearest_rows(minority, key, features, k).where(F.size("neighbours") > 0)
+    draws = found.select(
+        F.col(key).alias("parent_id"), "vec", "neighbours", F.explode(F.sequence(F.lit(0), F.lit(per_row - 1))).alias("_s")
     )
     pick = F.floor(unit_hash(seed, F.col("parent_id"), F.col("_s"), F.lit(1)) * F.size("neighbours")).cast("int")
     draws = draws.select(
-        "parent_id", "_s",
-        F.element_at("neighbours", pick + 1).alias("neighbour_id"),
+        "parent_id", "vec", F.get("neighbours", pick).alias("_n"),
         unit_hash(seed, F.col("parent_id"), F.col("_s"), F.lit(2)).alias("_u"),
     )
-    p = minority.select(F.col(key).alias("parent_id"), *[F.col(f).alias(f"_p_{f}") for f in features])
-    n = minority.select(F.col(key).alias("neighbour_id"), *[F.col(f).alias(f"_n_{f}") for f in features])
-    j = draws.join(p, "parent_id").join(n, "neighbour_id")
-    return j.select(
-        "parent_id", "neighbour_id",
-        *[(F.col(f"_p_{f}") + F.col("_u") * (F.col(f"_n_{f}") - F.col(f"_p_{f}"))).alias(f) for f in features],
+    return draws.select(
+        "parent_id", F.col("_n.id").alias("neighbour_id"),
+        *[(F.col("vec")[i] + F.col("_u") * (F.col("_n.vec")[i] - F.col("vec")[i])).alias(f) for i, f in enumerate(features)],
     )
 
 
@@ -211,6 +80,6 @@ def draw_with_replacement(majority: DataFrame, key: str, draws: int, seed: int)
         return spark.createDataFrame([], "draw long, source_id long")
     numbered = ordered_rank(majority.select(key), [F.col(key).asc()], rank_col="_r")
     picks = spark.range(draws).select(
-        F.col("id").alias("draw"), (F.pmod(F.xxhash64(F.lit(int(seed)), F.col("id")), F.lit(n)) + 1).cast("int").alias("_r")
+        F.col("id").alias("draw"), (F.pmod(F.xxhash64(F.lit(int(seed)), F.col("id")), F.lit(n)) + 1).alias("_r")
     )
     return picks.join(numbered, "_r").select("draw", F.col(key).alias("source_id"))

@@ -8,9 +8,10 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
-from scorewright.operators import cleaning, sampling
+from scorewright.operators import cleaning, neighbours, sampling
 from scorewright.operators.order import ordered_rank
 from scorewright.plans import base, features, jobs, modelling, modelling_data
 from scorewright.schemas import KEY, LABEL, LOGISTIC_FEATURES
@@ -57,10 +58,15 @@ def _vectors(spark):
     return spark.createDataFrame(rows, "id long, a double, b double, c double"), grid
 
 
-def test_nearest_neighbours_are_exact(spark):
+@pytest.mark.parametrize("sizes", [{}, {"ROWS_PER_CELL": 6, "TILE_ROWS": 4, "BLOCK_ROWS": 20}])
+def test_nearest_neighbours_are_exact(spark, monkeypatch, sizes):
+    # The second case has many cells, tiles and blocks, as large inputs do.
+    for name, size in sizes.items():
+        monkeypatch.setattr(neighbours, name, size)
     df, grid = _vectors(spark)
     k = 5
-    nbs = {r["id"]: r["neighbours"] for r in sampling.nearest_neighbours(df, "id", ["a", "b", "c"], k).collect()}
+    found = neighbours.nearest_rows(df, "id", ["a", "b", "c"], k).collect()
+    nbs = {r["id"]: [n["id"] for n in r["neighbours"]] for r in found}
     scaled = grid / (grid.max(axis=0) - grid.min(axis=0))
     dist = np.sqrt(((scaled[:, None, :] - scaled[None, :, :]) ** 2).sum(-1))
     for i in range(len(grid)):
@@ -71,6 +77,16 @@ def test_nearest_neighbours_are_exact(spark):
         assert np.allclose(got, want), i
 
 
+def test_neighbours_of_few_equal_or_no_rows(spark):
+    def found(rows):
+        df = spark.createDataFrame(rows, "id long, a double, b double")
+        return {r["id"]: [n["id"] for n in r["neighbours"]] for r in neighbours.nearest_rows(df, "id", ["a", "b"], 2).collect()}
+
+    assert found([]) == {}
+    assert found([(1, 0.0, 5.0)]) == {1: []}
+    assert found([(i, 3.0, 5.0) for i in range(1, 6)]) == {1: [2, 3], 2: [1, 3], 3: [1, 2], 4: [1, 2], 5: [1, 2]}
+
+
 def test_smote_rows_lie_between_parent_and_neighbour(spark):
     df, grid = _vectors(spark)
     syn = sampling.smote(df, "id", ["a", "b", "c"], per_row=3, seed=3).toPandas()
