@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from scorewright.functions.columns import grid_cell
 from scorewright.functions.stats import clopper_pearson_udf
 from scorewright.operators.order import ntile_bucket, ordered_rank
+from scorewright.session import checkpoint_dir
 
 
 def _div(a: Column, b: Column) -> Column:
@@ -120,18 +121,13 @@ def balanced_cutoff(sweep: DataFrame, tolerance: float = 0.01) -> DataFrame:
     )
 
 
-def _totals(rows: DataFrame, label: str) -> tuple[int, int]:
-    r = rows.agg(F.count_if(F.col(label) == 1).alias("B"), F.count_if(F.col(label) == 0).alias("G")).first()
-    return int(r["B"]), int(r["G"])
-
-
 def score_points(df: DataFrame, label: str, score: str) -> tuple[DataFrame, int, int]:
     """Distinct scores in descending order with running bads and goods (ties form one point)."""
-    rows = scored_rows(df, label, score)
-    B, G = _totals(rows, label)
-    per = rows.groupBy(F.col(score).alias("threshold")).agg(
+    checkpoint_dir(df.sparkSession)
+    per = scored_rows(df, label, score).groupBy(F.col(score).alias("threshold")).agg(
         F.count_if(F.col(label) == 1).alias("nb"), F.count_if(F.col(label) == 0).alias("ng")
-    )
+    ).checkpoint()
+    B, G = per.agg(F.coalesce(F.sum("nb"), F.lit(0)), F.coalesce(F.sum("ng"), F.lit(0))).first()
     run = ordered_rank(per, [F.desc("threshold")], sums={"cb": F.col("nb"), "cg": F.col("ng")}, rank_col="_r")
     return run, B, G
 
@@ -169,7 +165,8 @@ def auc(df: DataFrame, label: str, score: str) -> DataFrame:
 
 def deciles(df: DataFrame, key: str, label: str, score: str, groups: int = 10) -> DataFrame:
     """``bucket`` 1..groups by descending score (ties by key), larger buckets first."""
-    rows = scored_rows(df, label, score)
+    checkpoint_dir(df.sparkSession)
+    rows = scored_rows(df, label, score).checkpoint()
     n = rows.count()
     ranked = ordered_rank(rows, [F.desc(score), F.asc(key)], rank_col="_r")
     return ranked.withColumn("bucket", ntile_bucket(F.col("_r"), F.lit(n), groups)).drop("_r")

@@ -5,13 +5,12 @@ partitioned by a hot key moves that key's rows to one task.  ``ordered_rank``
 instead range-partitions the rows on the full sort key (which callers make
 unique, so even a value held by a third of the rows is split), pins that
 assignment with a checkpoint, totals each range, and adds the totals of the
-earlier ranges to a window that runs inside each range.  Only per-range totals,
-bounded by the number of ranges, reach the driver.
+earlier ranges to a window that runs inside each range.  There are as many ranges
+as the session has shuffle partitions, and only their totals reach the driver.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,8 +18,6 @@ from pyspark.sql import functions as F
 
 from scorewright.session import checkpoint_dir
 
-ROWS_PER_RANGE = 1_000_000
-
 
 def _pk_cond(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:
     cond = left["_range"] == right["_range"]
@@ -35,7 +32,6 @@ def ordered_rank(
     partition_by: Sequence[str] = (),
     sums: dict[str, Column] | None = None,
     rank_col: str = "rank",
-    rows_per_range: int = ROWS_PER_RANGE,
 ) -> DataFrame:
     """Add ``rank_col`` = row_number() over (partition_by, order), and running sums.
 
@@ -46,15 +42,7 @@ def ordered_rank(
     sums = dict(sums or {})
     order = list(order)
     pk = list(partition_by)
-    n = df.count()
-    n_ranges = max(1, math.ceil(n / max(1, rows_per_range)))
-
-    if n_ranges == 1:
-        w = Window.partitionBy(*pk).orderBy(*order) if pk else Window.orderBy(*order)
-        run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        out = df.withColumn(rank_col, F.row_number().over(w))
-        return out.withColumns({k: F.sum(v).over(run) for k, v in sums.items()})
-
+    n_ranges = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     checkpoint_dir(df.sparkSession)
     sort_key = [F.col(c).asc_nulls_first() for c in pk] + order
     tmp = {f"_s_{k}": v for k, v in sums.items()}
@@ -116,7 +104,7 @@ def ordered_rank(
         {f"_run{c}": F.sum(c).over(run) for c in tmp}
     )
     joined = local.join(F.broadcast(off_df), _pk_cond(local, off_df, pk), "left")
-    out = joined.withColumn(rank_col, (F.coalesce(F.col("_off_n"), F.lit(0)) + F.col("_local")).cast("int"))
+    out = joined.withColumn(rank_col, (F.coalesce(F.col("_off_n"), F.lit(0)) + F.col("_local")).cast("bigint"))
     out = out.withColumns(
         {k: F.coalesce(F.col(f"_off_s_{k}"), F.lit(0)) + F.col(f"_run_s_{k}") for k in sums}
     )

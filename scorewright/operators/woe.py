@@ -16,10 +16,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest WOE table that is inlined into the projection as literal maps; beyond
-# it each feature's table is joined (broadcast when adaptive execution sees it is small).
-MAX_LITERAL_ENTRIES = 20_000
-
 
 def long_bins(df: DataFrame, features: Sequence[str], keep: Sequence[str] = ("label",), suffix: str = "_bin") -> DataFrame:
     """One row per input row and feature: ``(*keep, feature, bin)``."""
@@ -99,43 +95,31 @@ def rank_by_iv(iv: DataFrame) -> DataFrame:
 
 
 def woe_encode(
-    df: DataFrame,
-    table: DataFrame,
-    features: Sequence[str],
-    keep: Sequence[str],
-    suffix: str = "_bin",
-    max_literal_entries: int = MAX_LITERAL_ENTRIES,
+    df: DataFrame, table: DataFrame, numeric: Sequence[str], text: Sequence[str], keep: Sequence[str], suffix: str = "_bin"
 ) -> DataFrame:
-    """Replace each ``<feature>_bin`` by ``<feature>_woe`` looked up in a fitted table.
+    """``keep``, then each ``<feature>_bin`` replaced by its ``<feature>_woe`` from a fitted table.
 
-    A bin (or a NULL bin) absent from the table gives NULL.  Small tables are
-    inlined as literal maps in one projection; large ones are joined per feature.
+    A bin (or a NULL bin) absent from the table gives NULL.  Numeric features have as many
+    bins as breaks, so their weights are literals in the projection.  Text features have a
+    bin per spelling, which grows with the data, so theirs are joined; pass a table that was
+    ``written``, so that Catalyst knows its size.
     """
     fitted = table.select("feature", "bin", "woe")
-    rows = fitted.limit(max_literal_entries + 1).collect()
-    if len(rows) <= max_literal_entries:
-        maps: dict[str, dict] = {f: {} for f in features}
-        nulls: dict[str, float] = {}
-        for r in rows:
-            if r["feature"] not in maps:
-                continue
-            if r["bin"] is None:
-                nulls[r["feature"]] = r["woe"]
-            else:
-                maps[r["feature"]][r["bin"]] = r["woe"]
-        exprs = []
-        for f in features:
-            b = F.col(f"{f}{suffix}")
-            entries = []
-            for k, v in sorted(maps[f].items()):
-                entries += [F.lit(k), F.lit(float(v))]
-            looked = F.try_element_at(F.create_map(*entries), b) if entries else F.lit(None).cast("double")
-            null_val = F.lit(float(nulls[f])) if f in nulls else F.lit(None).cast("double")
-            exprs.append(F.when(b.isNull(), null_val).otherwise(looked).cast("double").alias(f"{f}_woe"))
-        return df.select(*keep, *exprs)
-
-    out = df
-    for f in features:
-        part = fitted.where(F.col("feature") == f).select(F.col("bin").alias(f"_b_{f}"), F.col("woe").alias(f"{f}_woe"))
-        out = out.join(part, out[f"{f}{suffix}"].eqNullSafe(part[f"_b_{f}"]), "left").drop(f"_b_{f}")
-    return out.select(*keep, *[F.col(f"{f}_woe").cast("double") for f in features])
+    weights: dict[str, list] = {f: [] for f in numeric}
+    nulls: dict[str, float] = {}
+    for r in fitted.where(F.col("feature").isin(*numeric)).orderBy("feature", "bin").collect():
+        if r["bin"] is None:
+            nulls[r["feature"]] = r["woe"]
+        else:
+            weights[r["feature"]] += [F.lit(r["bin"]), F.lit(r["woe"])]
+    exprs = {}
+    for f, entries in weights.items():
+        b = F.col(f"{f}{suffix}")
+        found = F.try_element_at(F.create_map(*entries), b) if entries else F.lit(None)
+        exprs[f"{f}_woe"] = F.when(b.isNull(), F.lit(nulls.get(f))).otherwise(found).cast("double")
+    out = df.withColumns(exprs)
+    for f in text:
+        part = fitted.where(F.col("feature") == f).select(F.col("bin").alias("_b"), F.col("woe").alias(f"{f}_woe"))
+        out = out.join(part, F.col(f"{f}{suffix}").eqNullSafe(F.col("_b")), "left").drop("_b")
+    names = [c.removesuffix(suffix) for c in df.columns if c.endswith(suffix)]
+    return out.select(*keep, *[f"{f}_woe" for f in names if f in numeric or f in text])

@@ -83,9 +83,9 @@ def fitted_woe(bins: DataFrame) -> DataFrame:
 
 def woe_model_rows(bins: DataFrame, table: DataFrame) -> DataFrame:
     accepted = bins.where(F.col(LABEL).isNotNull())
-    return woe.woe_encode(accepted, table, FEATURES, keep=[KEY, LABEL])
+    return woe.woe_encode(accepted, table, NUMERIC_FEATURES, TEXT_FEATURES, keep=[KEY, LABEL])
 
 
 def reject_rows(bins: DataFrame, table: DataFrame) -> DataFrame:
     rejects = bins.where(F.col(LABEL).isNull())
-    return woe.woe_encode(rejects, table, FEATURES, keep=[KEY])
+    return woe.woe_encode(rejects, table, NUMERIC_FEATURES, TEXT_FEATURES, keep=[KEY])

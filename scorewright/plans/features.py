@@ -11,6 +11,7 @@ from scorewright.operators.quantiles import exact_quantiles
 from scorewright.plans import base
 from scorewright.plans.profiling import population
 from scorewright.schemas import FEATURES, KEY, LABEL, NUMERIC_FEATURES, WOE_COLUMNS
+from scorewright.session import checkpoint_dir, written
 
 IV_SCREEN = 0.01
 
@@ -42,14 +43,10 @@ def iv_screen(spark: SparkSession, folder: str) -> DataFrame:
 
 def encoded_tables(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(woe table, encoded accepted rows, encoded rejects), the weights fitted once."""
-    bins = base.feature_bins(spark, folder)
-    table = base.fitted_woe(bins)
-    fitted = table.select("feature", "bin", "woe")
-    rows = fitted.limit(woe.MAX_LITERAL_ENTRIES + 1).collect()
-    if len(rows) <= woe.MAX_LITERAL_ENTRIES:
-        # A small table is fixed on the driver once and inlined in both encodings.
-        fitted = bins.sparkSession.createDataFrame(rows, "feature string, bin string, woe double")
-    return table, base.woe_model_rows(bins, fitted), base.reject_rows(bins, fitted)
+    checkpoint_dir(spark)
+    bins = base.feature_bins(spark, folder).checkpoint()
+    table = written(base.fitted_woe(bins))
+    return table, base.woe_model_rows(bins, table), base.reject_rows(bins, table)
 
 
 def woe_model_table(spark: SparkSession, folder: str) -> DataFrame:

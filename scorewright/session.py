@@ -9,8 +9,9 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_CONF = "spark.scorewright.outputDir"
 
@@ -33,6 +34,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
+def written(df: DataFrame) -> DataFrame:
+    """``df`` written beside the checkpoints and read back.
+
+    Unlike a checkpoint, the files give Catalyst the table's size, so it broadcasts
+    the table in later joins only when it is small.
+    """
+    path = f"{checkpoint_dir(df.sparkSession)}/tables/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def output_root(spark: SparkSession) -> str:
     """Folder under which jobs write their tables (``spark.scorewright.outputDir``).
 

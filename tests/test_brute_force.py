@@ -39,7 +39,7 @@ def test_ordered_rank_across_ranges_matches_a_single_sort(spark):
     df = _rows_with_hot_key(spark)
     ranked = ordered_rank(
         df, [F.col("v").desc_nulls_last(), F.col("id").asc()], partition_by=["k"],
-        sums={"cum_v": F.coalesce(F.col("v"), F.lit(0.0))}, rank_col="r", rows_per_range=13,
+        sums={"cum_v": F.coalesce(F.col("v"), F.lit(0.0))}, rank_col="r",
     ).toPandas()
     pdf = df.toPandas().sort_values(["k", "v", "id"], ascending=[True, False, True], na_position="last")
     pdf["r"] = pdf.groupby("k").cumcount() + 1
