@@ -163,6 +163,20 @@ def auc(df: DataFrame, label: str, score: str) -> DataFrame:
     return area.select(F.lit(B).cast("bigint").alias("n_bad"), F.lit(G).cast("bigint").alias("n_good"), value.alias("auc"))
 
 
+def auc_and_ks_by(df: DataFrame, group: str, label: str, score: str) -> DataFrame:
+    """(group, auc, ks) over each group's scored rows; both NULL without both goods and bads."""
+    checkpoint_dir(df.sparkSession)
+    per = scored_rows(df, label, score).groupBy(group, F.col(score).alias("threshold")).agg(
+        F.count_if(F.col(label) == 1).alias("nb"), F.count_if(F.col(label) == 0).alias("ng")
+    ).checkpoint()
+    run = ordered_rank(per, [F.desc("threshold")], partition_by=[group], sums={"cb": F.col("nb"), "cg": F.col("ng")}, rank_col="_r")
+    totals = per.groupBy(group).agg(F.sum("nb").alias("_bads"), F.sum("ng").alias("_goods")).where("_bads > 0 and _goods > 0")
+    return run.join(totals, group).groupBy(group).agg(
+        (F.sum(F.col("ng") * (F.col("cb") - F.col("nb") * 0.5)) / (F.first("_bads").cast("double") * F.first("_goods"))).alias("auc"),
+        F.greatest(F.lit(0.0), F.max(F.col("cb") / F.col("_bads") - F.col("cg") / F.col("_goods"))).alias("ks"),
+    )
+
+
 def deciles(df: DataFrame, key: str, label: str, score: str, groups: int = 10) -> DataFrame:
     """``bucket`` 1..groups by descending score (ties by key), larger buckets first."""
     checkpoint_dir(df.sparkSession)

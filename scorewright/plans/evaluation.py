@@ -158,7 +158,12 @@ def finite_max(spark: SparkSession, folder: str) -> DataFrame:
 
 def score_distribution(spark: SparkSession, folder: str) -> DataFrame:
     """Six-number summary of finite scores overall, per label and per population."""
-    s = scale_score(spark, folder).where(F.col("score").isNotNull() & ~F.isnan("score"))
+    return score_summary(scale_score(spark, folder))
+
+
+def score_summary(scored: DataFrame) -> DataFrame:
+    """Six-number summary of the finite ``score`` overall, per ``label`` and per ``population``."""
+    s = scored.where(F.col("score").isNotNull() & ~F.isnan("score"))
     groups = F.array(
         F.struct(F.lit("all").alias("grouping"), F.lit(None).cast("string").alias("value")),
         F.struct(F.lit("label").alias("grouping"), F.col(LABEL).cast("string").alias("value")),
@@ -228,10 +233,14 @@ def points_sweep(rows: DataFrame, label: str, score: str) -> DataFrame:
 def score_cutoff_crossing(spark: SparkSession, folder: str) -> DataFrame:
     """The cut-off where the share of bads below meets the share of goods above."""
     s = scale_score(spark, folder)
-    rows = s.where(F.col(LABEL).isNotNull() & F.col("score").isNotNull() & ~F.isnan("score"))
-    totals = rows.agg(F.count_if(F.col(LABEL) == 1).alias("B"), F.count_if(F.col(LABEL) == 0).alias("G")).first()
+    return points_crossing(s.where(F.col(LABEL).isNotNull() & F.col("score").isNotNull() & ~F.isnan("score")), LABEL, "score")
+
+
+def points_crossing(rows: DataFrame, label: str, score: str) -> DataFrame:
+    """The cut-off of ``points_sweep`` with the smallest gap between both shares, ties to the smallest."""
+    totals = rows.agg(F.count_if(F.col(label) == 1).alias("B"), F.count_if(F.col(label) == 0).alias("G")).first()
     B, G = int(totals["B"]), int(totals["G"])
-    sweep = points_sweep(rows, LABEL, "score")
+    sweep = points_sweep(rows, label, score)
     bad_share = (F.col("bads_below") / F.lit(B)) if B else F.lit(None).cast("double")
     good_share = (F.col("goods_above") / F.lit(G)) if G else F.lit(None).cast("double")
     shares = sweep.select("cutoff", bad_share.alias("bad_share"), good_share.alias("good_share")).withColumn(
@@ -249,7 +258,12 @@ def score_decision(spark: SparkSession, folder: str, cutoff: float = POINTS_CUTO
 
 def swap_set(spark: SparkSession, folder: str, cutoff: float = POINTS_CUTOFF) -> DataFrame:
     """Past decision against model decision per population: swap-ins and swap-outs."""
-    d = score_decision(spark, folder, cutoff).where(F.col("decision").isNotNull())
+    return swap_counts(score_decision(spark, folder, cutoff))
+
+
+def swap_counts(decided: DataFrame) -> DataFrame:
+    """Rows per ``population`` (the past decision) and ``decision`` (the model's), null decisions left out."""
+    d = decided.where(F.col("decision").isNotNull())
     counts = d.groupBy("population", "decision").agg(F.count(F.lit(1)).cast("bigint").alias("n"))
     swap = (
         F.when((F.col("population") == "reject") & (F.col("decision") == "approve"), "swap_in")

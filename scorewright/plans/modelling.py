@@ -11,7 +11,7 @@ import warnings
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scorewright.functions.scoring import decision, points, scale_factor, scale_offset
@@ -25,7 +25,6 @@ from scorewright.plans.modelling_data import (
     TREE_SPLIT_SEED,
     rebalanced,
     split_model_table,
-    tree_training_rows,
 )
 from scorewright.schemas import DEMOGRAPHIC_WOE, KEY, LABEL, LOGISTIC_FEATURES, WOE_COLUMNS
 from scorewright.session import output_root
@@ -37,6 +36,7 @@ FOREST_SEED = 3033
 REJECT_CUTOFF = 0.2673737
 SCORECARD_CUTOFF = 356.0
 STEP_P_VALUE = 0.05
+SCORECARD_FEATURES = [f.removesuffix("_woe") for f in LOGISTIC_FEATURES]
 
 _fitted: dict[tuple, tuple[int, object]] = {}
 
@@ -218,37 +218,46 @@ def scorecard_table(spark: SparkSession, folder: str) -> DataFrame:
     return base_row.unionByName(bins)
 
 
+def bin_points(card: list, feature: str) -> Column:
+    """The card's points for the row's ``<feature>_bin``; NULL for a bin that has none."""
+    entries = [r for r in card if r["feature"] == feature]
+    mapped = [F.lit(x) for r in entries if r["bin"] is not None for x in (r["bin"], r["points"])]
+    null_points = next((r["points"] for r in entries if r["bin"] is None), None)
+    found = F.try_element_at(F.create_map(*mapped), F.col(f"{feature}_bin")) if mapped else F.lit(None)
+    return F.when(F.col(f"{feature}_bin").isNull(), F.lit(null_points)).otherwise(found).cast("int")
+
+
+def scorecard_total(card: list) -> Column:
+    """Base points plus the points of the row's bins."""
+    total = F.lit(next(r["points"] for r in card if r["feature"] == "base"))
+    for f in SCORECARD_FEATURES:
+        total = total + bin_points(card, f)
+    return total.cast("int")
+
+
 def scorecard_apply(spark: SparkSession, folder: str) -> DataFrame:
     """Each application's total: base points plus the points of its four bins."""
     card = scorecard_table(spark, folder).collect()
-    base_pts = next(r["points"] for r in card if r["feature"] == "base")
-    bins = base.feature_bins(spark, folder)
-    total = F.lit(int(base_pts))
-    for f in [n.removesuffix("_woe") for n in LOGISTIC_FEATURES]:
-        entries = [r for r in card if r["feature"] == f]
-        mapped = [x for r in entries if r["bin"] is not None for x in (F.lit(r["bin"]), F.lit(int(r["points"])))]
-        null_pts = [r["points"] for r in entries if r["bin"] is None]
-        col = F.col(f"{f}_bin")
-        look = F.try_element_at(F.create_map(*mapped), col) if mapped else F.lit(None).cast("int")
-        pts = F.when(col.isNull(), F.lit(int(null_pts[0])) if null_pts else F.lit(None).cast("int")).otherwise(look)
-        total = total + pts
-    return bins.select(KEY, LABEL, total.cast("int").alias("total"))
+    return base.feature_bins(spark, folder).select(KEY, LABEL, scorecard_total(card).alias("total"))
 
 
 def _tree(spark: SparkSession, folder: str, impurity: str):
     def build():
-        train, _ = tree_training_rows(spark, folder)
-        return models.fit_tree(train, WOE_COLUMNS, LABEL, impurity, seed=TREE_SPLIT_SEED)
+        return models.fit_tree(_train_rows(spark, folder), WOE_COLUMNS, LABEL, impurity, seed=TREE_SPLIT_SEED)
 
     return _memo(("tree", folder, impurity), build)
 
 
+def _split_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return _memo(("tree_split", folder), lambda: split_model_table(_model_table(spark, folder)).checkpoint(eager=True))
+
+
 def _test_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return _memo(("test_rows", folder), lambda: tree_training_rows(spark, folder)[1])
+    return _split_rows(spark, folder).where("split = 'test'").drop("split")
 
 
 def _train_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return _memo(("train_rows", folder), lambda: tree_training_rows(spark, folder)[0])
+    return _memo(("train_rows", folder), lambda: rebalanced(_split_rows(spark, folder).where("split = 'train'")).checkpoint(eager=True))
 
 
 def tree_gini(spark: SparkSession, folder: str) -> DataFrame:
@@ -288,11 +297,12 @@ def forest_fit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _usable_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    rej = _reject_table(spark, folder)
-    ok = None
-    for c in WOE_COLUMNS:
-        ok = F.col(c).isNotNull() if ok is None else ok & F.col(c).isNotNull()
-    return rej.where(ok)
+    return _reject_table(spark, folder).dropna(subset=WOE_COLUMNS)
+
+
+def reject_rows_without_weights(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejects with a bin that no accepted applicant had, which no model can score."""
+    return _reject_table(spark, folder).where(F.exists(F.array(*WOE_COLUMNS), lambda w: w.isNull()))
 
 
 def tree_predict(spark: SparkSession, folder: str) -> DataFrame:
@@ -322,15 +332,20 @@ def reject_inference(spark: SparkSession, folder: str) -> DataFrame:
     return acc.unionByName(inferred)
 
 
+def refitted_forest(spark: SparkSession, folder: str):
+    """A forest fit on reject-augmented data, and that data with its ``split``."""
+    def build():
+        split = split_model_table(reject_inference(spark, folder).checkpoint(eager=True)).checkpoint(eager=True)
+        rows = rebalanced(split.where("split = 'train'")).checkpoint(eager=True)
+        return models.fit_forest(rows, WOE_COLUMNS, LABEL, REFIT_TREES, FOREST_SEED), split
+
+    return _memo(("refitted_forest", folder), build)
+
+
 def forest_refit_with_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """A 2,000-tree forest refit on reject-augmented data, scored on its held-out rows."""
-    data = reject_inference(spark, folder).checkpoint(eager=True)
-    split = split_model_table(data, TREE_SPLIT_SEED).checkpoint(eager=True)
-    train = split.where(F.col("split") == "train")
-    test = split.where(F.col("split") == "test")
-    rows = rebalanced(train.select(KEY, LABEL, *WOE_COLUMNS)).checkpoint(eager=True)
-    forest = models.fit_forest(rows, WOE_COLUMNS, LABEL, REFIT_TREES, FOREST_SEED)
-    return models.predict_bad(forest, test, WOE_COLUMNS, [KEY, LABEL, "is_inferred"])
+    forest, split = refitted_forest(spark, folder)
+    return models.predict_bad(forest, split.where("split = 'test'"), WOE_COLUMNS, [KEY, LABEL, "is_inferred"])
 
 
 def _logistic_split_model(spark, folder, feats, split_seed, stratified: bool):
