@@ -24,12 +24,14 @@ from pyspark.sql import functions as F
 from scorewright.llm.common import cut
 from scorewright.llm.words import BYTE_VALUES, LOWER, chunks, run_hashes, word_places
 
-ORDER = 2
+ORDER = 3
 BACKOFF = 0.4
 #: Stands before the first word of each text.
 START = np.uint64(1)
 #: Bytes of text that are scored together; a task takes about thirty times as many.
-PART_BYTES = 16 << 20
+PART_BYTES = 10 << 20
+#: Bits of a run's hash. Among ten billion different runs, one in 450,000 shares its hash.
+HASH_BITS = 52
 
 
 def pack(values: np.ndarray) -> bytes:
@@ -62,12 +64,13 @@ def find_runs(texts: list[str | None], order: int) -> Runs:
     heads = heads + np.arange(len(heads))
     place = np.arange(len(text)) - np.repeat(heads, np.diff(np.r_[heads, len(text)]))
     last = [np.flatnonzero(place >= k) for k in range(order)]
-    return Runs(text, place, [run_hashes(words, at - k, at + 1) for k, at in enumerate(last)], last)
+    runs = [run_hashes(words, at - k, at + 1) >> np.uint64(64 - HASH_BITS) for k, at in enumerate(last)]
+    return Runs(text.astype(np.int32), place.astype(np.int32), runs, [at.astype(np.int32) for at in last])
 
 
 def _part_counts(order: int, owners: list[int]):
     """The distinct runs of a part and their counts, a row for each owner of a range of hashes."""
-    edges = np.array([(k << 64) // len(owners) for k in range(1, len(owners))], np.uint64)
+    edges = np.array([(k << HASH_BITS) // len(owners) for k in range(1, len(owners))], np.uint64)
 
     def rows(part: pd.DataFrame) -> pd.DataFrame:
         run, n = np.unique(np.concatenate(find_runs(list(part["text"]), order).runs), return_counts=True)

@@ -97,5 +97,5 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """How likely each document's words are under word pairs counted over all documents."""
+    """How likely each document's words are under runs of up to three words counted over all others."""
     return ngrams.score_documents(read(spark, folder, "documents"))

@@ -27,7 +27,7 @@ def plain(rows, order):
     return out
 
 
-@pytest.mark.parametrize("order", [1, 2])
+@pytest.mark.parametrize("order", [1, 2, 3, 4])
 def test_scores_equal_plain_counts(spark, order):
     rng = random.Random(2)
     pool = ["".join(rng.choices("abÉ", k=rng.randint(1, 5))) for _ in range(300)]
