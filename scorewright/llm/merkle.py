@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from scorewright.llm.common import LAST_ID, cut
 
-LEAF_END = r"\n|(?<=[.!?]) "
+#: Behind the line end or space, so that the leaves together are the whole text.
+LEAF_END = r"(?<=\n|[.!?] )(?!\z)"
 #: A leaf with this last hex digit ends its section: one in eight.
 SECTION_END = "(?<=[08]) "
 

@@ -29,6 +29,14 @@ def test_edits_and_likeness(spark):
     assert len({r.fingerprint for r in got.values()}) == len(set(text.values()))
 
 
+def test_line_breaks_and_spaces_count(spark):
+    texts = ["One.\nTwo. Three.", "One. Two.\nThree.", "One. Two. Three.", "One. Two. Three. ", "One. Two. Three.\n", "\nOne. Two. Three."]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = merkle.edit_report(docs).collect()
+    assert len({r.fingerprint for r in got}) == len(texts)
+    assert all(r.near_next < 1 for r in got)
+
+
 def test_one_row_repeated_and_null_ids_and_no_rows(spark):
     rows = [(None, "a. b. c. d."), (3, "e. f."), (3, "e. f."), (3, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
