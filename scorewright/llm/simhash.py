@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scorewright.llm.common import LAST_ID, cut, fresh_name
+from scorewright.llm.common import cut, fresh_name
 
 SEED = 42
 TILE = 1024
@@ -177,6 +177,12 @@ def star_forest(links: DataFrame) -> DataFrame:
         links = cut(small.select(F.col("s.m").alias("a"), F.col("s.a").alias("b")).where("a < b").distinct())
 
 
+def with_roots(prints: DataFrame, radius: int) -> DataFrame:
+    """``prints``, which has each ``print`` once, with the ``root`` that names its component."""
+    forest = star_forest(near_links(prints.select("print"), radius)).select(F.col("b").alias("print"), F.col("a").alias("root"))
+    return prints.join(forest, "print", "left").withColumn("root", F.coalesce("root", "print"))
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 4, radius: int = 4) -> DataFrame:
     """Every document's fingerprint and the smallest doc_id of its component.
 
@@ -186,9 +192,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, radius: int = 4) -> DataF
     """
     prints = cut(docs.select("doc_id", fingerprint(F.col("text"), shingle).alias("print")))
     firsts = cut(prints.groupBy("print").agg(F.min("doc_id").alias("first_id")))
-    forest = star_forest(near_links(firsts.select("print"), radius))
-    rooted = firsts.join(forest.select(F.col("b").alias("print"), F.col("a").alias("root")), "print", "left")
-    rooted = rooted.select("print", "first_id", F.coalesce("root", "print").alias("root"))
+    rooted = with_roots(firsts, radius)
     least = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
     named = cut(rooted.join(least, "root").select("print", "component_id"))
     return prints.join(named, "print").select(
@@ -197,11 +201,15 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, radius: int = 4) -> DataF
 
 
 def keep_first_of_each(docs: DataFrame, shingle: int = 4, radius: int = 4) -> DataFrame:
-    """The rows of ``docs``, unchanged, whose doc_id is the smallest of their component.
+    """One row of each component, unchanged: that with the smallest doc_id, nulls last.
 
-    Rows that share a doc_id count as one document, of which one row stays.
+    Rows are told apart by a key of their own, so different texts stay even if they share a
+    doc_id or have none.
     """
     key = fresh_name(docs, "key")
-    of = F.coalesce("doc_id", F.lit(LAST_ID)).alias(key)
-    kept = near_duplicates(docs, shingle, radius).where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(of)
-    return docs.select("*", of).join(kept, key, "left_semi").dropDuplicates([key]).select(*docs.columns)
+    rows = cut(docs.withColumn(key, F.monotonically_increasing_id()))  # kept, as another run could number them otherwise
+    place = F.struct(F.col("doc_id").isNull().alias("last"), F.col("doc_id").alias("id"), F.col(key).alias("key"))
+    prints = rows.select(place.alias("first"), fingerprint(F.col("text"), shingle).alias("print"))
+    firsts = cut(prints.groupBy("print").agg(F.min("first").alias("first")))
+    kept = with_roots(firsts, radius).groupBy("root").agg(F.min("first").alias("first")).select(F.col("first.key").alias(key))
+    return rows.join(kept, key, "left_semi").select(*docs.columns)

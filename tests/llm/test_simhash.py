@@ -70,6 +70,15 @@ def test_long_text_and_null_and_repeated_ids(spark):
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    rng = random.Random(9)
+    a, b, c, d, e = (" ".join("".join(rng.choices("abcdef", k=5)) for _ in range(80)) for _ in range(5))
+    rows = [(None, a, 1), (None, b, 2), (None, c, 3), (None, c, 3), (7, d, 4), (7, e, 5), (3, e, 6), (8, a, 7)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, key int").repartition(3)
+    kept = sorted(r.key for r in simhash.keep_first_of_each(docs).collect())
+    assert kept == [2, 3, 4, 6, 7]
+
+
 def test_tiles_skip_nothing_within_radius():
     prints = np.random.default_rng(0).integers(0, 2**10, 3000, dtype=np.uint64)
     prints = np.unique(prints << np.uint64(3))
