@@ -142,7 +142,35 @@ def _window_rows(window: int, key: str, name: str):
     return rows
 
 
-def _removal(window: int):
+def joined_words(text: str, keep: np.ndarray) -> str:
+    """The kept words of a text, joined by single spaces."""
+    words = text.encode().split()
+    return b" ".join(words if keep.all() else [words[k] for k in np.flatnonzero(keep)]).decode()
+
+
+def cut_words(text: str, keep: np.ndarray) -> str:
+    """A text without the words that aren't kept, and otherwise as it was.
+
+    Of the white space before and after a removed passage one stays: at the text's ends the
+    outer one, else that with more line breaks, so that paragraphs stay apart.
+    """
+    if keep.all():
+        return text
+    data = text.encode()
+    start, end = word_places(np.frombuffer(data, np.uint8))
+    firsts, lasts = np.flatnonzero(~keep & np.r_[True, keep[:-1]]), np.flatnonzero(~keep & np.r_[keep[1:], True])
+    parts, at = [], 0
+    for first, last in zip(firsts, lasts):
+        left = end[first - 1] if first else 0
+        right = start[last + 1] if last + 1 < len(start) else len(data)
+        before, after = data[left : start[first]], data[end[last] : right]
+        outer = first == 0 or (right < len(data) and before.count(b"\n") > after.count(b"\n"))
+        parts += [data[at:left], before if outer else after]
+        at = right
+    return b"".join([*parts, data[at:]]).decode()
+
+
+def _removal(window: int, rest):
     @F.pandas_udf("n_words long, n_removed long, kept string")
     def removed(texts: pd.Series, firsts: pd.Series, opens: pd.Series, windows: pd.Series) -> pd.DataFrame:
         out = []
@@ -158,18 +186,15 @@ def _removal(window: int):
             keep = np.cumsum(cover)[:-1] == 0
             edge = np.searchsorted(c.word_text, np.arange(last - first + 1))
             for text, a, b in zip(texts[first:last], edge, edge[1:]):
-                words = (text or "").encode().split()
                 own = keep[a:b]
-                if not own.all():
-                    words = [words[k] for k in np.flatnonzero(own)]
-                out.append((b - a, b - a - len(words), b" ".join(words).decode()))
+                out.append((b - a, b - a - own.sum(), rest(text or "", own)))
         return pd.DataFrame(out, columns=["n_words", "n_removed", "kept"])
 
     return removed.asNondeterministic()  # so that it runs once though several columns read its result
 
 
-def with_repeats_removed(docs: DataFrame, name: str, window: int = 20) -> DataFrame:
-    """``docs`` with a column ``name``: n_words, n_removed and the kept words joined by spaces.
+def with_repeats_removed(docs: DataFrame, name: str, window: int = 20, rest=cut_words) -> DataFrame:
+    """``docs`` with a column ``name``: n_words, n_removed and what ``rest`` makes of the text and its kept words.
 
     A word goes if a window of ``window`` words over it also starts earlier: in a document with
     a smaller doc_id, or earlier in the same one. Null texts have no words. A null doc_id comes
@@ -195,7 +220,7 @@ def with_repeats_removed(docs: DataFrame, name: str, window: int = 20) -> DataFr
     )
     joined = docs.join(known, key, "left")
     own = F.col(name)
-    return joined.withColumn(name, _removal(window)(F.col("text"), own["firsts"], own["open"], own["windows"])).drop(key)
+    return joined.withColumn(name, _removal(window, rest)(F.col("text"), own["firsts"], own["open"], own["windows"])).drop(key)
 
 
 def repeat_report(docs: DataFrame, window: int = 20) -> DataFrame:
@@ -203,14 +228,14 @@ def repeat_report(docs: DataFrame, window: int = 20) -> DataFrame:
 
     One row per row of ``docs``: doc_id, n_words, n_removed, kept_sha256.
     """
-    own = with_repeats_removed(docs.select("doc_id", "text"), "own", window)
+    own = with_repeats_removed(docs.select("doc_id", "text"), "own", window, joined_words)
     return own.select("doc_id", "own.n_words", "own.n_removed", F.sha2("own.kept", 256).alias("kept_sha256"))
 
 
 def drop_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
     """``docs`` without repeated passages; documents left without any word go.
 
-    Texts without a repeat stay as they are. Where the table has ``n_chars``, it is counted anew.
+    What is left of a text keeps its paragraphs, indentation and line breaks. Where the table has ``n_chars``, it is counted anew.
     """
     name = fresh_name(docs, "own")
     own = F.col(name)

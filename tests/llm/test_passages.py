@@ -46,12 +46,21 @@ def test_cleaned_table(spark):
             (9, "short  text", 1, None), (9, "short  text", 1, None), (10, None, None, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars long, own string")
     got = sorted((r.doc_id, r.text or "", r.n_chars) for r in passages.drop_repeats(docs).collect())
-    assert got == [(5, f"x\n{run}", len(run) + 2), (7, "other version", 13), (7, "tail of it", 10),
+    assert got == [(5, f"x\n{run}", len(run) + 2), (7, "other version", 13), (7, "tail  of it", 11),
                    (9, "short  text", 11), (9, "short  text", 11), (10, "", None)]
     assert passages.drop_repeats(docs).columns == docs.columns
     assert passages.repeat_report(docs.limit(0)).count() == 0
 
 
+def test_what_is_left_keeps_its_layout(spark):
+    run = " ".join(f"w{n}" for n in range(30))
+    texts = {2: (f"é  a\n\n    b {run}\n\n  c\td\n", "é  a\n\n    b\n\n  c\td\n"), 3: (f"a\n\n{run} b\n c", "a\n\nb\n c"),
+             4: (f"  {run}\na\n b", "  a\n b"), 5: (f"g\n h {run}\n", "g\n h\n"), 6: (f"i\tj {run} x\n{run}", "i\tj x")}
+    docs = spark.createDataFrame([(1, run), *((n, t) for n, (t, _) in texts.items())], "doc_id long, text string")
+    got = {r.doc_id: r.text for r in passages.drop_repeats(docs).collect()}
+    assert got == {1: run} | {n: left for n, (_, left) in texts.items()}
+
+
 def test_very_long_text(spark):
     text = " ".join(f"v{n % 150_000}" for n in range(300_000))
     assert passages.repeat_report(spark.createDataFrame([(1, text)], "doc_id long, text string")).first().n_removed == 150_000
