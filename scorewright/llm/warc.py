@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import gzip
+import hashlib
 import json
 import struct
 import uuid
@@ -53,7 +54,7 @@ def record_bytes(page_id, url: str | None, payload: bytes, digest: str, refers_t
 
 
 def parse_record(data: bytes) -> tuple:
-    """Fields of RECORD from one record."""
+    """Fields of RECORD from one record; an error if a response's payload isn't what its headers say."""
     top, rest = data.split(b"\r\n\r\n", 1)
     head = dict(line.split(": ", 1) for line in top.decode().split("\r\n")[1:])
     block = rest[: int(head["Content-Length"])]
@@ -61,9 +62,12 @@ def parse_record(data: bytes) -> tuple:
     size = next(int(line.split(b":")[1]) for line in http.split(b"\r\n") if line.startswith(b"Content-Length:"))
     page = lambda field: int(v) if (v := head.get(field, "")[len("<urn:page:") : -1]) else None
     revisit = head["WARC-Type"] == "revisit"
+    digest = head["WARC-Payload-Digest"].removeprefix("sha1:")
+    if not revisit and (len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode()) != (size, digest):
+        raise ValueError(f"damaged record {head['WARC-Record-ID']}: its payload differs from its length or digest")
     return (
         page("WARC-Record-ID"), head.get("WARC-Target-URI"), head["WARC-Type"], size,
-        head["WARC-Payload-Digest"].removeprefix("sha1:"), page("WARC-Refers-To"), None if revisit else payload,
+        digest, page("WARC-Refers-To"), None if revisit else payload,
     )
 
 

@@ -37,6 +37,15 @@ def test_records_come_back(spark, tmp_path, least):
     assert warc.read_packages(empty, folder).count() == 0
 
 
+def test_damaged_payloads_are_refused():
+    record = warc.record_bytes(1, "http://a/", b"some page", b32(b"some page"), None, "2026-01-01T00:00:00Z")
+    assert warc.parse_record(record)[-1] == b"some page"
+    # Damage made up for the test: another byte, and a byte less.
+    for damaged in (record.replace(b"some page", b"same page"), record[: -len(b"e\r\n\r\n")]):
+        with pytest.raises(ValueError, match="damaged record"):
+            warc.parse_record(damaged)
+
+
 def test_members_of_zip64_packages_are_found(monkeypatch):
     monkeypatch.setattr(zipfile, "ZIP64_LIMIT", 10)
     monkeypatch.setattr(zipfile, "ZIP_FILECOUNT_LIMIT", 1)
