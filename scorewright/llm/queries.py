@@ -9,11 +9,26 @@ from urllib.parse import urlsplit
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorewright.llm import byte_pairs, decontaminate, merkle, ngrams, passages, shards, simhash, toxicity, url_filter, warc
+from scorewright.llm import (
+    byte_pairs,
+    decontaminate,
+    merkle,
+    ngrams,
+    passages,
+    shards,
+    simhash,
+    token_alignment,
+    token_files,
+    toxicity,
+    url_filter,
+    warc,
+    whitening,
+)
 from scorewright.llm.url_filter import Rule
 from scorewright.session import output_root
 
 RANKS = "byte_bpe_multi_50k.tiktoken"
+BYTE_VOCABULARY, PIECE_VOCABULARY = "byte_bpe_50k.json", "piece_bpe_32k.model"
 URL_RULES = (
     Rule("allow", "org"),
     Rule("block", "example.org", "/es/"),
@@ -30,6 +45,13 @@ def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{table}.parquet")
 
 
+def fresh_folder(spark: SparkSession, kind: str) -> str:
+    """The URI of a new folder below the session's outputs, for files that tasks write themselves."""
+    root = urlsplit(output_root(spark))
+    store = root if root.scheme else urlsplit(spark.sparkContext._jsc.hadoopConfiguration().get("fs.defaultFS"))
+    return f"{store.scheme}://{store.netloc}{root.path}/{kind}/{uuid.uuid4().hex}"
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups documents whose SimHash fingerprints of 4-word shingles differ by at most 4 bits."""
     return simhash.near_duplicates(read(spark, folder, "documents"), shingle=4, radius=4)
@@ -72,9 +94,7 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Writes all crawled pages to web archives, equal payloads once, and reads the records back."""
-    root = urlsplit(output_root(spark))
-    store = root if root.scheme else urlsplit(spark.sparkContext._jsc.hadoopConfiguration().get("fs.defaultFS"))
-    target = f"{store.scheme}://{store.netloc}{root.path}/archives/{uuid.uuid4().hex}"
+    target = fresh_folder(spark, "archives")
     packages = warc.write_packages(read(spark, folder, "pages"), target)
     return warc.read_packages(packages, target).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
@@ -99,3 +119,33 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each document's words are under runs of up to three words counted over all others."""
     return ngrams.score_documents(read(spark, folder, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Whitens all embeddings to 16 components, fitted on each distinct vector once.
+
+    Entries are taken in steps of 1/64, so that vectors that differ less count as equal.
+    """
+    vectors = read(spark, folder, "embeddings").select("vec_id", whitening.fixed_point(F.col("embedding"), 64, 1_000_000).alias("x"))
+    return whitening.whiten(vectors, "x", components=16)
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Compares how a byte-level and a piece vocabulary cut every document, and how well their ids match.
+
+    ``tokenizers`` is the folder of the vocabularies, by default that in TOKENIZER_DIR.
+    """
+    root = tokenizers or os.environ["TOKENIZER_DIR"]
+    documents = read(spark, folder, "documents")
+    return token_alignment.alignment_report(documents, os.path.join(root, BYTE_VOCABULARY), os.path.join(root, PIECE_VOCABULARY))
+
+
+def token_id_files(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Writes the token ids of all documents to compressed files in order of doc_id, and reads them back.
+
+    ``tokenizers`` is the folder of the vocabularies, by default that in TOKENIZER_DIR.
+    """
+    target = fresh_folder(spark, "token_ids")
+    vocabulary = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], BYTE_VOCABULARY)
+    files = token_files.write_token_files(read(spark, folder, "documents"), vocabulary, target)
+    return token_files.read_token_files(files, target)
