@@ -120,15 +120,14 @@ def _sums(place: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
     return out
 
 
-_aligners: dict[int, Aligner] = {}
+#: The vocabularies' bytes and their aligner, kept by a worker for its next tasks.
+_last: list = [None, None, None]
 
 
 def _loaded(a: Broadcast, b: Broadcast) -> Aligner:
-    key = id(a.value)
-    if key not in _aligners:
-        _aligners.clear()
-        _aligners[key] = Aligner(ByteVocabulary(a.value.decode()), PieceVocabulary(b.value))
-    return _aligners[key]
+    if _last[0] is not a.value or _last[1] is not b.value:
+        _last[:] = a.value, b.value, Aligner(ByteVocabulary(a.value.decode()), PieceVocabulary(b.value))
+    return _last[2]
 
 
 def align_tokenizers(docs: DataFrame, byte_vocabulary: str, piece_vocabulary: str) -> tuple[DataFrame, DataFrame]:

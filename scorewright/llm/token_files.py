@@ -188,15 +188,14 @@ class DocumentIds:
             yield first, last, np.insert(ids, ends, END_ID), np.diff(ends, prepend=0) + 1
 
 
-_encoders: dict[int, DocumentIds] = {}
+#: The vocabulary's bytes and their encoder, kept by a worker for its next tasks.
+_last: list = [None, None]
 
 
 def _loaded(shared: Broadcast) -> DocumentIds:
-    key = id(shared.value)
-    if key not in _encoders:
-        _encoders.clear()
-        _encoders[key] = DocumentIds(ByteVocabulary(shared.value.decode()))
-    return _encoders[key]
+    if _last[0] is not shared.value:
+        _last[:] = shared.value, DocumentIds(ByteVocabulary(shared.value.decode()))
+    return _last[1]
 
 
 def write_token_files(docs: DataFrame, vocabulary: str, folder: str, shard_ids: int = SHARD_IDS) -> DataFrame:
