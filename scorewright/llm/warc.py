@@ -175,6 +175,9 @@ def _records(folder: str):
 
 
 def read_packages(packages: DataFrame, folder: str) -> DataFrame:
-    """The records of the packages that ``path`` names in ``folder``: a row with RECORD's columns each."""
-    spread = packages.select("path").repartition("path")
-    return spread.mapInPandas(_records(folder), RECORD)
+    """The records of the packages that ``path`` names in ``folder``: a row with RECORD's columns each.
+
+    A task reads the packages of one partition of ``packages``. Those that ``write_packages``
+    returns lie as they were written, so as many tasks read archives as wrote them.
+    """
+    return packages.select("path").mapInPandas(_records(folder), RECORD)

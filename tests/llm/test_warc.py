@@ -7,6 +7,7 @@ import zipfile
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from scorewright.llm import warc
 
@@ -37,6 +38,18 @@ def test_records_come_back(spark, tmp_path, least):
     assert warc.read_packages(empty, folder).count() == 0
 
 
+def test_archives_are_read_by_as_many_tasks_as_wrote_them(spark, tmp_path):
+    pages = spark.range(400).selectExpr("id AS page_id", "'u' AS url", "concat('page ', id) AS html")
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"  # merges the few rows of this test into one task
+    spark.conf.set(merging, "false")
+    try:
+        packages = warc.write_packages(pages, f"file://{tmp_path}/many")
+    finally:
+        spark.conf.unset(merging)
+    readers = warc.read_packages(packages, f"file://{tmp_path}/many").groupBy(F.spark_partition_id()).count().collect()
+    assert len(readers) == packages.count() > 3 and sum(r["count"] for r in readers) == 400
+
+
 def test_damaged_payloads_are_refused():
     record = warc.record_bytes(1, "http://a/", b"some page", b32(b"some page"), None, "2026-01-01T00:00:00Z")
     assert warc.parse_record(record)[-1] == b"some page"
