@@ -5,9 +5,9 @@ a weight for each term, the model has a short vector for each, and the product o
 vectors is the weight of the pair: an insult near the mention of a group can count for
 more than both do alone, which a sum of weights can't express.
 
-The model is fitted in one task on a sample of labelled texts of bounded size. Only terms
-that tell the labels apart in that sample enter it, so it stays small enough to send to
-every task.
+The model is fitted in one task on a sample of labelled texts of bounded size. Terms enter it
+that tell the labels apart in that sample, be it alone or together with another term, so it
+stays small enough to send to every task.
 """
 
 from __future__ import annotations
@@ -31,6 +31,12 @@ SAMPLE_ROWS = 12_000
 #: How many standard errors a term's shares in toxic and other texts must lie apart.
 APART = 4.5
 LEAST_TEXTS = 3
+#: The same for texts that have two terms, and how much more that must be than for either term alone.
+PAIR_APART, PAIR_GAIN = 6.0, 2.0
+#: Terms whose pairs are looked at: those that split the texts most evenly. A rarer term that matters in pairs
+#: is much commoner in toxic texts than in others, and so is found alone.
+PAIRED_TERMS = 2048
+LEAST_PAIRS = 20
 FACTORS = 4
 
 
@@ -63,14 +69,40 @@ def text_terms(texts: list[str | None]) -> Iterator[tuple[int, int, np.ndarray,
         yield first, last, (keys >> np.uint64(TERM_BITS)).astype(np.int64), (keys & np.uint64((1 << TERM_BITS) - 1)).astype(np.int32)
 
 
+def _apart(ones: np.ndarray, others: np.ndarray, toxic: float, clean: float) -> np.ndarray:
+    """Standard errors between the shares of toxic and of clean texts that have something, from the texts with it."""
+    share = (ones + others) / (toxic + clean)
+    return np.abs(ones / toxic - others / clean) / (np.sqrt(share * (1 - share) * (1 / toxic + 1 / clean)) + 1e-12)
+
+
+def telling_terms(text: np.ndarray, term: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """The terms that tell toxic texts from others, alone or with another term in the same text."""
+    n, size = len(toxic), 1 << TERM_BITS
+    labels = max(1, toxic.sum()), max(1, n - toxic.sum())
+    ones, texts = np.bincount(term, toxic[text], size), np.bincount(term, minlength=size)
+    alone = _apart(ones, texts - ones, *labels)
+    single = np.flatnonzero((alone > APART) & (texts >= LEAST_TEXTS))
+
+    common = np.argsort(-texts * (n - texts), kind="stable")[:PAIRED_TERMS]
+    column = np.full(size, -1, np.int32)
+    column[common] = np.arange(PAIRED_TERMS)
+    both = np.zeros((2, PAIRED_TERMS, PAIRED_TERMS), np.float32)  # clean and toxic texts with both terms
+    for first in range(0, n, 2000):
+        own = (text >= first) & (text < first + 2000) & (column[term] >= 0)
+        has = np.zeros((min(2000, n - first), PAIRED_TERMS), np.float32)
+        has[text[own] - first, column[term[own]]] = 1
+        for label in (0, 1):
+            rows = has[toxic[first : first + 2000] == label]
+            both[label] += rows.T @ rows
+    either = np.maximum(alone[common][:, None], alone[common])
+    together = _apart(both[1], both[0], *labels)
+    telling = (together > PAIR_APART) & (together > either + PAIR_GAIN) & (both.sum(0) >= LEAST_PAIRS)
+    return np.union1d(single, common[telling.any(1)])
+
+
 def fit(text: np.ndarray, term: np.ndarray, toxic: np.ndarray, steps: int = 300) -> Machine:
     """Fits the machine by gradient descent with Adam steps."""
-    n1, n0 = max(1, toxic.sum()), max(1, len(toxic) - toxic.sum())
-    ones, all_ = np.bincount(term, toxic[text], 1 << TERM_BITS), np.bincount(term, minlength=1 << TERM_BITS)
-    share = all_ / max(1, len(toxic))
-    error = np.sqrt(share * (1 - share) * (1 / n1 + 1 / n0)) + 1e-12
-    apart = np.abs(ones / n1 - (all_ - ones) / n0) / error
-    terms = np.flatnonzero((apart > APART) & (all_ >= LEAST_TEXTS))
+    terms = telling_terms(text, term, toxic)
     own = np.isin(term, terms)
     text, term = text[own], np.searchsorted(terms, term[own])
 

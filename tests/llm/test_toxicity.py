@@ -26,6 +26,22 @@ def test_pairs_decide_held_out_labels(spark):
     assert right > 0.97  # a sum of weights reaches 0.75 at best
 
 
+def test_pairs_of_words_that_tell_nothing_alone(spark):
+    rng, rows = random.Random(5), []
+    vocabulary = ["".join(rng.choices("abcdefgh", k=5)) for _ in range(2000)]
+    for k in range(6000):
+        toxic = rng.random() < 0.1
+        both = toxic and rng.random() < 0.5  # half of all texts of either label have each word
+        marks = ["zorp", "quimbies"] if both else ["vilewort"] if toxic else [rng.choice(["zorp", "quimbies"])]
+        rows.append((k, " ".join(rng.sample(vocabulary, rng.randint(20, 80)) + marks), int(toxic), both))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int, both boolean")
+    model = toxicity.learn(docs.where("doc_id % 3 > 0"))
+    scored = docs.where("doc_id % 3 = 0").withColumn("flagged", toxicity.score(F.col("text"), model) >= 0.3)
+    caught = {r.both: r.share for r in scored.where("toxic = 1").groupBy("both").agg(F.avg(F.col("flagged").cast("int")).alias("share")).collect()}
+    assert caught[True] > 0.95 and caught[False] > 0.95
+    assert scored.where("toxic = 0 AND flagged").count() <= 5
+
+
 def test_odd_tables(spark):
     rows = [(1, None, 1), (1, "", 0), (None, "a b", None), (2, "word " * 200_000, 0)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
