@@ -12,7 +12,7 @@ import os
 import re
 from collections import defaultdict
 from collections.abc import Callable, Iterator
-from itertools import count, islice
+from itertools import chain, count, islice
 
 import numpy as np
 import sentencepiece
@@ -21,6 +21,11 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 CHUNK = re.compile(r" *(?:[^\S ]\s*|\S+)+| +")
+#: For byte-level vocabularies alone, which also split after a word, before white space, and after a single line end.
+#: An apostrophe doesn't end a word, as it may begin an ending of its own.
+BYTE_CHUNK = re.compile(
+    r" ?[^\W_]*[0-9A-Za-zÀ-ÖØ-öø-ɏ](?=[\s!-&(-/:-@[-`{-~])| ?[!-&(-/:-@[-`{-~]+(?=\s)|[\t\n\r](?=\S)|" + CHUNK.pattern
+)
 #: Chunks that the library encodes as one text.
 RUN = 500
 #: Characters of text looked at together, and chunks that a worker remembers before it starts afresh.
@@ -43,6 +48,7 @@ class ByteVocabulary:
         self.tokens = [
             b"" if i in special or i not in names else bytes(byte[c] for c in names[i]) for i in range(max(names) + 1)
         ]
+        self.sizes = np.array(list(map(len, self.tokens)), np.int64)
 
     def encode(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.model.encode_batch_fast(texts, add_special_tokens=False)]
@@ -60,6 +66,7 @@ class PieceVocabulary:
             bytes([int(p[3:5], 16)]) if self.model.is_byte(i) else b"" if self.model.is_control(i) else p.replace("▁", " ").encode()
             for i, p in enumerate(pieces)
         ]
+        self.sizes = np.array(list(map(len, self.tokens)), np.int64)
         self.before = len(self.model.encode("x"))
 
     def encode(self, texts: list[str]) -> list[list[int]]:
@@ -67,6 +74,26 @@ class PieceVocabulary:
         return [ids[self.before :] for ids in self.model.encode(["x" + t for t in texts], num_threads=1)]
 
 
+#: A space between two white-space characters, or after one at the end: only there does a cut change a byte-level id.
+WIDE_SPACE = re.compile(r"\s (?:\s|\Z)")
+
+
+def turn_space(chunk: str) -> str:
+    """Takes off the one space that a chunk begins with, or puts one before it; twice gives the chunk."""
+    if chunk[:1] != " ":
+        return " " + chunk
+    return chunk if chunk[1:2] == " " else chunk[1:]
+
+
+def split_words(text: str) -> list[str]:
+    """Chunks for byte-level vocabularies, each with its space turned: splitting a text at its spaces is fastest."""
+    if not text or WIDE_SPACE.search(text):
+        return list(map(turn_space, BYTE_CHUNK.findall(text)))
+    words = text.split(" ")
+    words[0] = " " + words[0]
+    return words if len(words[0]) > 1 else words[1:]
+
+
 def encode_chunks(vocabulary, chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """All chunks' ids end to end, and how many each has; none where they don't give its text back."""
     starts, ended = [], True
@@ -74,11 +101,10 @@ def encode_chunks(vocabulary, chunks: list[str]) -> tuple[np.ndarray, np.ndarray
         if ended or chunk[0] != " " or n - starts[-1] == RUN:
             starts.append(n)
         ended = chunk[-1].isspace()
-    found = vocabulary.encode(["".join(chunks[a:b]) for a, b in zip(starts, [*starts[1:], len(chunks)])])
-    flat = np.fromiter((i for ids in found for i in ids), np.int32)
-    parts = list(map(vocabulary.tokens.__getitem__, flat.tolist()))
-    if b"".join(parts) == "".join(chunks).encode():
-        ends = np.cumsum(np.fromiter(map(len, parts), np.int64, len(parts)))
+    found = list(chain.from_iterable(vocabulary.encode(["".join(chunks[a:b]) for a, b in zip(starts, [*starts[1:], len(chunks)])])))
+    flat = np.array(found, np.int32)
+    if b"".join(map(vocabulary.tokens.__getitem__, found)) == "".join(chunks).encode():
+        ends = np.cumsum(vocabulary.sizes[flat])
         chunk_ends = np.cumsum([len(c.encode()) for c in chunks], dtype=np.int64)
         return flat, np.diff(np.searchsorted(ends, chunk_ends, "right"), prepend=0)
     if len(chunks) == 1:
@@ -91,8 +117,12 @@ def encode_chunks(vocabulary, chunks: list[str]) -> tuple[np.ndarray, np.ndarray
 class KnownChunks:
     """Numbers the distinct chunks of texts; ``learn`` gets the new ones, ``forget`` is told to start afresh."""
 
-    def __init__(self, learn: Callable[[list[str]], None], forget: Callable[[], None]):
-        self.learn, self.forget = learn, forget
+    def __init__(
+        self, learn: Callable[[list[str]], None], forget: Callable[[], None],
+        cut: Callable[[str], list[str]] = CHUNK.findall, most: int | None = None,
+    ):
+        self.most = most or KNOWN_CHUNKS
+        self.learn, self.forget, self.cut = learn, forget, cut
         self.number: dict[str, int] = defaultdict(count().__next__)
         self.known = 0
 
@@ -100,19 +130,20 @@ class KnownChunks:
         """(first, last, numbers, sizes): the chunks of texts[first:last] end to end, and how many each text has."""
         first = 0
         while first < len(texts):
-            if len(self.number) > KNOWN_CHUNKS:
+            if len(self.number) > self.most:
                 self.number, self.known = defaultdict(count().__next__), 0
                 self.forget()
             rows, chars, last = [], 0, first
             while last < len(texts) and chars < SLICE_CHARS:
-                chunks = CHUNK.findall(texts[last] or "")
-                rows.append(np.fromiter(map(self.number.__getitem__, chunks), np.int32, len(chunks)))
+                rows.append(self.cut(texts[last] or ""))
                 chars += len(texts[last] or "")
                 last += 1
+            sizes = np.fromiter(map(len, rows), np.int64, len(rows))
+            numbers = np.fromiter(map(self.number.__getitem__, chain.from_iterable(rows)), np.int32, sizes.sum())
             if len(self.number) > self.known:
                 self.learn(list(islice(self.number, self.known, None)))
                 self.known = len(self.number)
-            yield first, last, np.concatenate(rows), np.fromiter(map(len, rows), np.int64, len(rows))
+            yield first, last, numbers, sizes
             first = last
 
 

@@ -27,12 +27,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorewright.llm.byte_pairs import spread
-from scorewright.llm.chunk_ids import ByteVocabulary, KnownChunks, encode_chunks, share
+from scorewright.llm.chunk_ids import BYTE_CHUNK, ByteVocabulary, KnownChunks, encode_chunks, share, split_words, turn_space
 from scorewright.llm.common import cut
 
 MAGIC = b"IDPAIRS1"
 #: Closes each document.
 END_ID = 2
+#: Words that a worker remembers before it starts afresh.
+KNOWN_WORDS = 1 << 20
 #: Ids after which a new shard begins; a longer document has one of its own.
 SHARD_IDS = 1 << 22
 #: Passes over a shard, and the fewest places where a pair must stand to get a symbol.
@@ -164,30 +166,51 @@ def write_shard(file: BinaryIO, doc_ids: list[int | None], ids: np.ndarray, size
 
 
 class DocumentIds:
-    """Token ids of texts, each followed by END_ID."""
+    """Token ids of texts, each followed by END_ID.
+
+    A worker remembers the ids of words with the marks around them, and those of the parts that
+    these consist of, so that the vocabulary itself sees each part once.
+    """
 
     def __init__(self, vocabulary: ByteVocabulary):
         self.vocabulary = vocabulary
-        self.known = KnownChunks(self._learn, self._forget)
-        self._forget()
+        self.parts, self.words = Numbers(), Numbers()
+        self.known_parts = KnownChunks(self._learn_parts, self.parts.clear, BYTE_CHUNK.findall)
+        self.known_words = KnownChunks(self._learn_words, self.words.clear, split_words, KNOWN_WORDS)
 
-    def _forget(self) -> None:
-        self.ids, self.sizes = np.zeros(0, np.int32), np.zeros(0, np.int64)
+    def _learn_parts(self, parts: list[str]) -> None:
+        self.parts.add(*encode_chunks(self.vocabulary, parts))
 
-    def _learn(self, chunks: list[str]) -> None:
-        ids, sizes = encode_chunks(self.vocabulary, chunks)
-        self.ids, self.sizes = np.r_[self.ids, ids], np.r_[self.sizes, sizes]
+    def _learn_words(self, words: list[str]) -> None:
+        for _, _, parts, count in self.known_parts.slices(list(map(turn_space, words))):
+            ids, ends = self.parts.of(parts, count)
+            self.words.add(ids, np.diff(ends, prepend=0))
 
     def encode(self, texts: list[str | None]) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
         """(first, last, ids, sizes): ids of texts[first:last] end to end, and how many each text has."""
-        for first, last, chunks, count in self.known.slices(texts):
-            start = np.cumsum(self.sizes) - self.sizes
-            own = self.sizes[chunks]
-            ids = self.ids[spread(start[chunks], own)]
-            ends = np.r_[0, np.cumsum(own)][np.cumsum(count)]
+        for first, last, words, count in self.known_words.slices(texts):
+            ids, ends = self.words.of(words, count)
             yield first, last, np.insert(ids, ends, END_ID), np.diff(ends, prepend=0) + 1
 
 
+class Numbers:
+    """Ids of numbered chunks, end to end."""
+
+    def __init__(self):
+        self.clear()
+
+    def clear(self) -> None:
+        self.ids, self.sizes = np.zeros(0, np.int32), np.zeros(0, np.int64)
+
+    def add(self, ids: np.ndarray, sizes: np.ndarray) -> None:
+        self.ids, self.sizes = np.r_[self.ids, ids], np.r_[self.sizes, sizes]
+
+    def of(self, chunks: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of runs of ``count`` chunks each, and where those of each run end."""
+        own = self.sizes[chunks]
+        return self.ids[spread((np.cumsum(self.sizes) - self.sizes)[chunks], own)], np.r_[0, np.cumsum(own)][np.cumsum(count)]
+
+
 #: The vocabulary's bytes and their encoder, kept by a worker for its next tasks.
 _last: list = [None, None]
 

@@ -2,13 +2,14 @@
 
 import io
 import os
+import random
 import zlib
 
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from scorewright.llm import token_files
+from scorewright.llm import chunk_ids, token_files
 
 
 @pytest.fixture(scope="module")
@@ -69,3 +70,11 @@ def test_documents_read_back_in_order(spark, path, sf0001, tmp_path):
         assert files.count() > (4 if shard_ids == 3000 else 0)
     empty = token_files.write_token_files(docs.limit(0), path, f"file://{tmp_path}/none")
     assert token_files.read_token_files(empty, f"file://{tmp_path}/none").count() == 0
+
+
+def test_cut_texts_have_their_ids(path):
+    vocabulary, rng = chunk_ids.ByteVocabulary(open(path).read()), random.Random(8)
+    parts = ["a", "Éx", "don't", "'s", "'", " ", "  ", "\n", "\n\n", "\t", "\r\n", ".", "?!", "_", "²", "7", "日本", "e\u0301", "\x1c", "\x85", "\xa0", "\u2003", "ǆ", "ßt", "<|endoftext|>", "🙂"]
+    texts = ["".join(rng.choices(parts, k=rng.randint(0, 12))) for _ in range(20_000)]
+    got = [row for _, _, ids, sizes in token_files.DocumentIds(vocabulary).encode(texts) for row in np.split(ids, np.cumsum(sizes)[:-1])]
+    assert [row.tolist() for row in got] == [[*ids, 2] for ids in vocabulary.encode(texts)]
