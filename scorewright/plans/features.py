@@ -6,12 +6,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from scorewright.operators import woe
+from scorewright.operators import supervised, woe
 from scorewright.operators.quantiles import exact_quantiles
 from scorewright.plans import base
 from scorewright.plans.profiling import population
-from scorewright.schemas import FEATURES, KEY, LABEL, NUMERIC_FEATURES, WOE_COLUMNS
-from scorewright.session import checkpoint_dir, written
+from scorewright.schemas import FEATURES, KEY, LABEL, NUMERIC_FEATURES, TEXT_FEATURES, WOE_COLUMNS
+from scorewright.session import checkpoint_dir, saved, written
 
 IV_SCREEN = 0.01
 
@@ -182,16 +182,39 @@ def quantile_bins(df: DataFrame, features, n_bins: int) -> DataFrame:
     )
 
 
+def _supervised_bins(applications: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Weights and bins of all features, chosen from the label; the bins are also written to the outputs."""
+    weights, bins = supervised.fit_bins(applications, NUMERIC_FEATURES, TEXT_FEATURES, LABEL)
+    return weights, saved(bins, "supervised_bins")
+
+
 def bin_supervised(spark: SparkSession, folder: str) -> DataFrame:
-    """Breaks chosen from the label by greedy IV splits, then the WOE table of those bins.
+    """Bins of every feature chosen from the label by greedy IV splits, with counts, weights and IV."""
+    return _supervised_bins(base.application_base(spark, folder))[1]
 
-    The accepted rows of the clean base are binned with the chosen breaks and
-    weighted; the same table encodes any row with ``woe.woe_encode``.
-    """
-    from scorewright.functions.columns import right_closed_bin
-    from scorewright.operators.supervised import supervised_breaks
 
-    ab = base.application_base(spark, folder)
-    breaks = supervised_breaks(ab, NUMERIC_FEATURES, LABEL)
-    bins = ab.select(KEY, LABEL, *[right_closed_bin(f, breaks[f]).alias(f"{f}_bin") for f in NUMERIC_FEATURES])
-    return woe.woe_table(bins, NUMERIC_FEATURES, NUMERIC_FEATURES, LABEL)
+def supervised_woe_encoding(spark: SparkSession, folder: str) -> DataFrame:
+    """Every applicant's features replaced by the weights of bins that were chosen from the label."""
+    applications = written(base.application_base(spark, folder))
+    weights, bins = _supervised_bins(applications)
+    encoded = supervised.encode(applications, weights, bins, NUMERIC_FEATURES, TEXT_FEATURES, [KEY, LABEL])
+    return encoded.select(KEY, LABEL, *WOE_COLUMNS)
+
+
+def information_gain_merged(spark: SparkSession, folder: str) -> DataFrame:
+    """What each feature tells about default once bins that don't differ reliably are merged.
+
+    Weights that only rounding sets apart count as equal. The groups, with the range of their
+    weights and their counts, are also written to the outputs.
+    """
+    rows = woe_model_table(spark, folder).select(LABEL, *[(F.rint(F.col(f"{f}_woe") * 1e9) / 1e9).alias(f) for f in FEATURES])
+    groups = [
+        (f, str(n), low.number, high.number, high.bads + high.goods - low.bads - low.goods, high.bads - low.bads, high.goods - low.goods)
+        for f, edges in supervised.reliable_groups(supervised.value_places(rows, FEATURES, [], LABEL)).items()
+        for n, (low, high) in enumerate(zip(edges, edges[1:]), 1)
+    ]
+    columns = "feature string, bin string, above double, upto double, n long, n_bad long, n_good long"
+    table = saved(spark.createDataFrame(groups, columns), "merged_groups")
+    sizes = table.groupBy("feature").agg(F.count(F.lit(1)).cast("int").alias("groups"))
+    strength = pearson_chi2(table).select("feature", "cramers_v")
+    return sizes.join(entropy_gain(table), "feature").join(strength, "feature").select("feature", "groups", "gain", "cramers_v")

@@ -61,6 +61,13 @@ def output_root(spark: SparkSession) -> str:
     return f"{base.rstrip('/')}/scorewright-outputs"
 
 
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a new folder below ``name`` in the output root, and read back."""
+    path = f"{output_root(df.sparkSession)}/{name}/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def build_session(app_name: str = "scorewright", master: str | None = None) -> SparkSession:
     """A session with the settings the operators assume (UTC, AQE, no UI)."""
     builder = SparkSession.builder.appName(app_name)
