@@ -1,10 +1,10 @@
 """Model fitting on Spark MLlib and the small model state derived from it.
 
 Logistic regression is MLlib's iteratively reweighted least squares
-(``GeneralizedLinearRegression``, binomial, no penalty); trees and forests are
-MLlib's distributed growers.  Coefficients, leaf rules and importances are
-bounded by the number of features or leaves, so they are read on the driver
-and turned into column expressions or small tables.
+(``GeneralizedLinearRegression``, binomial, no penalty); forests are MLlib's
+distributed growers, and single trees are in ``operators.trees``.  Coefficients
+and importances are bounded by the number of features, so they are read on the
+driver and turned into column expressions or small tables.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GeneralizedLinearRegression
@@ -21,12 +21,6 @@ from pyspark.sql import functions as F
 
 from scorewright.functions.scoring import logistic
 
-# At least 7 rows per leaf.  A complexity-pruned classification tree stays
-# shallow; depth 6 plays that part here (unpruned depth-30 trees overfit the
-# rebalanced rows and rank held-out applicants worse).
-TREE_MIN_LEAF = 7
-TREE_MIN_SPLIT = 20
-TREE_MAX_DEPTH = 6
 FOREST_FEATURES_PER_SPLIT = "5"
 FOREST_MAX_DEPTH = 6
 # Node statistics gathered per pass over the rows: more memory, fewer passes.
@@ -116,15 +110,6 @@ def variance_inflation(info: np.ndarray) -> list[float]:
     return list(np.diag(np.linalg.inv(r)))
 
 
-def fit_tree(df: DataFrame, features: Sequence[str], label: str, impurity: str, seed: int = 1):
-    data = assemble(df, features).withColumn("_y", F.col(label).cast("double"))
-    tree = DecisionTreeClassifier(
-        featuresCol="features", labelCol="_y", impurity=impurity, maxDepth=TREE_MAX_DEPTH,
-        minInstancesPerNode=TREE_MIN_LEAF, maxBins=MAX_BINS, seed=seed, leafCol="leaf",
-    )
-    return tree.fit(data)
-
-
 def fit_forest(df: DataFrame, features: Sequence[str], label: str, trees: int, seed: int, max_depth: int = FOREST_MAX_DEPTH):
     data = assemble(df, features).withColumn("_y", F.col(label).cast("double"))
     forest = RandomForestClassifier(
@@ -138,44 +123,4 @@ def fit_forest(df: DataFrame, features: Sequence[str], label: str, trees: int, s
 def predict_bad(model, df: DataFrame, features: Sequence[str], keep: Sequence[str]) -> DataFrame:
     """``keep`` columns plus p_bad, the model's probability of class 1."""
     out = model.transform(assemble(df, features))
-    return out.select(*keep, vector_to_array("probability")[1].alias("p_bad"), *(["leaf"] if "leaf" in out.columns else []))
-
-
-def predict_tree(model, df: DataFrame, features: Sequence[str], keep: Sequence[str]) -> DataFrame:
-    """``keep`` columns plus p_bad, the bad share of the row's leaf, and the leaf's number in ``tree_leaves``."""
-    number, share = [], []
-    for n, (size, p_bad, _) in enumerate(tree_leaves(model, features)):
-        number += [F.lit(n)] * size
-        share += [F.lit(p_bad)] * size
-    grown = F.col("leaf").cast("int")
-    return model.transform(assemble(df, features)).select(
-        *keep, F.get(F.array(*share), grown).alias("p_bad"), F.get(F.array(*number), grown).alias("leaf")
-    )
-
-
-def tree_leaves(tree_model, features: Sequence[str]) -> list[tuple[int, float, str]]:
-    """(leaves as grown, bad share, conditions) for each leaf, left to right.
-
-    MLlib has no least number of rows for a split, so splits of nodes with fewer than
-    ``TREE_MIN_SPLIT`` rows are taken back here: all leaves grown below such a node are one.
-    """
-    out: list[tuple[int, float, str]] = []
-
-    def walk(node, conds):
-        stats = node.impurityStats()
-        if node.getClass().getSimpleName() == "LeafNode" or stats.count() < TREE_MIN_SPLIT:
-            out.append((node.numDescendants() // 2 + 1, float(stats.prob(1.0)), " and ".join(conds) if conds else "all"))
-            return
-        split = node.split()
-        name = features[split.featureIndex()]
-        if split.getClass().getSimpleName() == "ContinuousSplit":
-            t = split.threshold()
-            walk(node.leftChild(), conds + [f"{name} <= {t:.6g}"])
-            walk(node.rightChild(), conds + [f"{name} > {t:.6g}"])
-        else:
-            cats = list(split.leftCategories())
-            walk(node.leftChild(), conds + [f"{name} in {cats}"])
-            walk(node.rightChild(), conds + [f"{name} not in {cats}"])
-
-    walk(tree_model._java_obj.rootNode(), [])
-    return out
+    return out.select(*keep, vector_to_array("probability")[1].alias("p_bad"))

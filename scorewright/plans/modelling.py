@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from scorewright.functions.scoring import decision, points, scale_factor, scale_offset
 from scorewright.functions.stats import normal_two_sided_p
-from scorewright.operators import metrics, models
+from scorewright.operators import metrics, models, trees
 from scorewright.plans import base
 from scorewright.plans.features import encoded_tables
 from scorewright.plans.modelling_data import (
@@ -27,7 +27,7 @@ from scorewright.plans.modelling_data import (
     split_model_table,
 )
 from scorewright.schemas import DEMOGRAPHIC_WOE, KEY, LABEL, LOGISTIC_FEATURES, WOE_COLUMNS
-from scorewright.session import output_root
+from scorewright.session import output_root, saved
 from scorewright.sources.tables import table_path
 
 FOREST_TREES = 1000
@@ -241,13 +241,16 @@ def scorecard_apply(spark: SparkSession, folder: str) -> DataFrame:
     return base.feature_bins(spark, folder).select(KEY, LABEL, scorecard_total(card).alias("total"))
 
 
-def _tree(spark: SparkSession, folder: str, impurity: str):
-    def build():
-        return models.fit_tree(_train_rows(spark, folder), WOE_COLUMNS, LABEL, impurity, seed=TREE_SPLIT_SEED)
-
+def _full_tree(spark: SparkSession, folder: str, impurity: str = "gini") -> trees.Node:
+    build = lambda: trees.grow(_train_rows(spark, folder), WOE_COLUMNS, LABEL, impurity, TREE_SPLIT_SEED)
     return _memo(("tree", folder, impurity), build)
 
 
+def _tree(spark: SparkSession, folder: str, impurity: str = "gini") -> trees.Node:
+    """The grown tree without the splits that don't pay."""
+    return trees.pruned_trees(_full_tree(spark, folder, impurity))[-1][1]
+
+
 def _split_rows(spark: SparkSession, folder: str) -> DataFrame:
     return _memo(("tree_split", folder), lambda: split_model_table(_model_table(spark, folder)).checkpoint(eager=True))
 
@@ -261,27 +264,52 @@ def _train_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def tree_gini(spark: SparkSession, folder: str) -> DataFrame:
-    """Gini classification tree on the rebalanced training rows, scored on held-out rows."""
-    return models.predict_tree(_tree(spark, folder, "gini"), _test_rows(spark, folder), WOE_COLUMNS, [KEY, LABEL]).select(KEY, LABEL, "p_bad")
+    """Pruned Gini classification tree on the rebalanced training rows, scored on held-out rows."""
+    return _test_rows(spark, folder).select(KEY, LABEL, trees.bad_share(_tree(spark, folder, "gini")).alias("p_bad"))
 
 
 def tree_entropy(spark: SparkSession, folder: str) -> DataFrame:
     """The same tree grown on information gain, scored on held-out rows."""
-    return models.predict_tree(_tree(spark, folder, "entropy"), _test_rows(spark, folder), WOE_COLUMNS, [KEY, LABEL]).select(KEY, LABEL, "p_bad")
+    return _test_rows(spark, folder).select(KEY, LABEL, trees.bad_share(_tree(spark, folder, "entropy")).alias("p_bad"))
+
+
+def segments(rows: DataFrame, tree: trees.Node) -> DataFrame:
+    """Rows, bads, bad rate and conditions of each leaf that ``rows`` reach."""
+    number = trees.leaf_number(tree)
+    counts = rows.groupBy(number.alias("_leaf")).agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col(LABEL) == 1).alias("n_bad"))
+    rules = rows.sparkSession.createDataFrame([(n, rule) for n, (_, rule) in enumerate(tree.leaves())], "_leaf int, rule string")
+    return counts.join(F.broadcast(rules), "_leaf").select(
+        F.concat(F.lit("leaf_"), F.col("_leaf").cast("string")).alias("leaf"), "n", "n_bad", (F.col("n_bad") / F.col("n")).alias("bad_rate"), "rule"
+    )
 
 
 def tree_segments(spark: SparkSession, folder: str) -> DataFrame:
     """Rows, bads, bad rate and conditions per leaf of the Gini tree over its training rows."""
-    model = _tree(spark, folder, "gini")
-    train = _train_rows(spark, folder)
-    scored = models.predict_tree(model, train, WOE_COLUMNS, [LABEL]).withColumnRenamed("leaf", "_leaf")
-    counts = scored.groupBy("_leaf").agg(F.count(F.lit(1)).cast("bigint").alias("n"), F.count_if(F.col(LABEL) == 1).cast("bigint").alias("n_bad"))
-    rules = [(n, rule) for n, (_, _, rule) in enumerate(models.tree_leaves(model, WOE_COLUMNS))]
-    rules = spark.createDataFrame(rules, "_leaf int, rule string")
-    return counts.join(F.broadcast(rules), "_leaf", "left").select(
-        F.concat(F.lit("leaf_"), F.col("_leaf").cast("string")).alias("leaf"), "n", "n_bad",
-        (F.col("n_bad") / F.col("n")).alias("bad_rate"), "rule",
-    )
+    return segments(_train_rows(spark, folder), _tree(spark, folder))
+
+
+def tree_pruning(spark: SparkSession, folder: str) -> DataFrame:
+    """Training and cross-validated error of every size of the Gini tree; the best one's leaves are written to the outputs."""
+    rows = _train_rows(spark, folder)
+    sizes, best = tree_sizes(rows, _full_tree(spark, folder), WOE_COLUMNS, "source_id", TREE_SPLIT_SEED)
+    saved(segments(rows, best), "chosen_tree")
+    return spark.createDataFrame(sizes, "splits int, cp double, rel_error double, cv_error double, chosen boolean")
+
+
+def tree_sizes(rows: DataFrame, tree: trees.Node, features: Sequence[str], source: str, seed: int) -> tuple[list[tuple], trees.Node]:
+    """(splits, charge for a split, error, cross-validated error, chosen) of each pruned tree, and the chosen tree.
+
+    Errors are shares of those that the tree without splits makes. The lowest cross-validated
+    error wins, and of equal ones the smallest tree.
+    """
+    pruned = trees.pruned_trees(tree)
+    held_out = trees.cross_validated_misses(rows, features, LABEL, source, [c for c, _ in pruned], seed=seed)
+    whole, best = max(1, tree.own_misses), held_out.index(min(held_out))
+    sizes = [
+        (t.size()[0], float(charge), t.size()[1] / whole if t.feature else 1.0, misses / whole, n == best)
+        for n, ((charge, t), misses) in enumerate(zip(pruned, held_out))
+    ]
+    return sizes, pruned[best][1]
 
 
 def _forest(spark: SparkSession, folder: str):

@@ -1,24 +1,12 @@
-"""Tree splits, singular fits and kept models on small tables built here."""
+"""Singular fits and kept models on small tables built here."""
 
 import pytest
 
 from pyspark.sql import functions as F
 
-from scorewright.operators import models
 from scorewright.plans import modelling
 
 
-def test_nodes_under_twenty_rows_are_not_split(spark):
-    # The 16 rows from x = 1 on would be split into two pure leaves of 8.
-    rows = [(0.0, 0)] * 100 + [(1.0, 1)] * 8 + [(2.0, 0)] * 8
-    df = spark.createDataFrame(rows, "x double, label int")
-    tree = models.fit_tree(df, ["x"], "label", "gini")
-    assert tree.numNodes == 5
-    got = {(r.x, r.p_bad, r.leaf) for r in models.predict_tree(tree, df, ["x"], ["x"]).collect()}
-    assert got == {(0.0, 0.0, 0), (1.0, 0.5, 1), (2.0, 0.5, 1)}
-    assert [size for size, _, _ in models.tree_leaves(tree, ["x"])] == [1, 2]
-
-
 def test_a_singular_fit_names_and_drops_the_dependent_term(spark):
     unit = lambda seed: F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(1000)) / 1000
     df = spark.range(2000).select(unit(1).alias("a"), unit(2).alias("b"), unit(3).alias("u"))
