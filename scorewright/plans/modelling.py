@@ -9,14 +9,13 @@ from __future__ import annotations
 import math
 import warnings
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scorewright.functions.scoring import decision, points, scale_factor, scale_offset
 from scorewright.functions.stats import normal_two_sided_p
-from scorewright.operators import metrics, models, trees
+from scorewright.operators import logistic, metrics, models, trees
 from scorewright.plans import base
 from scorewright.plans.features import encoded_tables
 from scorewright.plans.modelling_data import (
@@ -157,25 +156,26 @@ def _fit_aic_intercept(table: DataFrame):
 
 def stepwise_aic(spark: SparkSession, folder: str) -> DataFrame:
     """Add or drop one feature at a time while AIC falls, from the full model; final terms."""
-    table = _model_table(spark, folder)
-    current = list(WOE_COLUMNS)
-    best_aic, terms, _ = _fit_aic(table, current)
-    tried: dict[frozenset, float] = {frozenset(current): best_aic}
-    with ThreadPoolExecutor(max_workers=4) as pool:
-        while True:
-            moves = [[f for f in current if f != d] for d in current] + [current + [a] for a in WOE_COLUMNS if a not in current]
-            moves = [m for m in moves if m and frozenset(m) not in tried]
-            results = list(pool.map(lambda m: (m, _fit_aic(table, m)), moves))
-            for m, (aic, _, _) in results:
-                tried[frozenset(m)] = aic
-            if not results:
-                break
-            m, (aic, t, _) = min(results, key=lambda r: r[1][0])
-            if aic < best_aic:
-                current, best_aic, terms = m, aic, t
-            else:
-                break
-    return spark.createDataFrame([(t["term"], t["estimate"]) for t in terms], "term string, estimate double")
+    fit = step_by_aic(logistic.Rows(_model_table(spark, folder), WOE_COLUMNS, LABEL), WOE_COLUMNS)
+    return spark.createDataFrame(list(fit.estimates.items()), "term string, estimate double")
+
+
+def step_by_aic(rows: logistic.Rows, features: Sequence[str]) -> logistic.Fit:
+    """The model that no single added or dropped feature improves by AIC, from that with all ``features``.
+
+    All moves of a step are fitted together, starting from the present model.
+    """
+    (now,) = rows.fit([list(features)])
+    tried = {frozenset(features)}
+    while True:
+        present = [f for f in features if f in now.estimates]
+        moves = [[f for f in features if (f in present) != (f == moved)] for moved in features]
+        moves = [m for m in moves if frozenset(m) not in tried]
+        tried |= set(map(frozenset, moves))
+        best = min(rows.fit(moves, now.estimates), key=lambda fit: fit.aic, default=now)
+        if best.aic >= now.aic:
+            return now
+        now = best
 
 
 def _populations(spark: SparkSession, folder: str) -> DataFrame:
