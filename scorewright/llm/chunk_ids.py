@@ -119,9 +119,9 @@ class KnownChunks:
 
     def __init__(
         self, learn: Callable[[list[str]], None], forget: Callable[[], None],
-        cut: Callable[[str], list[str]] = CHUNK.findall, most: int | None = None,
+        cut: Callable[[str], list[str]] = CHUNK.findall, most: int | None = None, slice_chars: int | None = None,
     ):
-        self.most = most or KNOWN_CHUNKS
+        self.most, self.slice_chars = most or KNOWN_CHUNKS, slice_chars or SLICE_CHARS
         self.learn, self.forget, self.cut = learn, forget, cut
         self.number: dict[str, int] = defaultdict(count().__next__)
         self.known = 0
@@ -134,7 +134,7 @@ class KnownChunks:
                 self.number, self.known = defaultdict(count().__next__), 0
                 self.forget()
             rows, chars, last = [], 0, first
-            while last < len(texts) and chars < SLICE_CHARS:
+            while last < len(texts) and chars < self.slice_chars:
                 rows.append(self.cut(texts[last] or ""))
                 chars += len(texts[last] or "")
                 last += 1

@@ -6,8 +6,9 @@ where their bytes overlap. How often two ids are linked in the whole corpus tell
 stand for the same text: an embedding table can be carried over by these counts.
 
 Copies are found by shuffling whole texts, so that a text is aligned once and counts as often
-as it occurs. The texts lie in blocks. A block sends each pair of ids once and gets its total
-back, however many of its texts have it, so no frequent pair gathers rows in one task.
+as it occurs. The texts lie in blocks. A block keeps which chunks its texts have and which pairs
+of ids those link. It sends each pair once and gets its total back, however many of its texts
+have it, so no frequent pair gathers rows in one task.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,7 +28,10 @@ from scorewright.session import written
 
 #: Texts in a block, as a power of two.
 BLOCK_BITS = 11
-MEASURES = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
+#: Chunks that a worker remembers with their alignments before it starts afresh.
+REMEMBERED = 1 << 18
+COUNTS = ["n_a", "n_b", "n_groups", "n_links"]
+MEASURES = [*COUNTS, "n_best", "count_sum"]
 
 
 class Aligner:
@@ -34,10 +39,9 @@ class Aligner:
 
     def __init__(self, a: ByteVocabulary, b: PieceVocabulary):
         self.a, self.b = a, b
-        self.a_bytes, self.b_bytes = (np.array([len(t) for t in v.tokens]) for v in (a, b))
         ids = range(max(len(a.tokens), len(b.tokens)))
         self.written = {end: np.array([f"{i}{end}" for i in ids], object) for end in ",|;"}
-        self.chunks = KnownChunks(self._learn, self._forget)
+        self.chunks = KnownChunks(self._learn, self._forget, most=REMEMBERED, slice_chars=1 << 20)
         self._forget()
 
     def _forget(self) -> None:
@@ -50,8 +54,10 @@ class Aligner:
         a, a_size = encode_chunks(self.a, chunks)
         same = b_size > 0  # others don't keep their text, so neither side has tokens
         a, a_size = a[np.repeat(same, a_size)], np.where(same, a_size, 0)
-        a_end, b_end = np.cumsum(self.a_bytes[a]), np.cumsum(self.b_bytes[b])
-        end = np.union1d(a_end, b_end)
+        a_end, b_end = np.cumsum(self.a.sizes[a]), np.cumsum(self.b.sizes[b])
+        ends = np.zeros(a_end.max(initial=0) + 1, bool)  # both sides end at the same byte
+        ends[a_end] = ends[b_end] = True
+        end = np.flatnonzero(ends)
         a_at, b_at = np.searchsorted(a_end, end), np.searchsorted(b_end, end)
         shared = end[(a_end[a_at] == end) & (b_end[b_at] == end)]
 
@@ -80,37 +86,61 @@ class Aligner:
         for first, last, chunks, size in self.chunks.slices([" " + t for t in texts]):
             yield first, last, chunks, size, np.minimum.reduceat(self.sizes[chunks, 0], np.cumsum(size) - size) > 0
 
-    def count_pairs(self, texts: list[str], copies: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Linked pairs of ids (A's in the upper half) and how often they are linked."""
-        keys, counts = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    def align(self, texts: list[str], copies: np.ndarray) -> pa.Table:
+        """A row with its number, COUNTS, groups_sha256 and the numbers of its chunks for each text.
+
+        What all these chunks share is dealt out over the rows, as one long array a block would
+        strain the executors: ``links`` of each chunk, the numbers of their ``linked`` pairs, and the
+        ``pairs`` (A's id in the upper half) with the ``times`` that each is linked.
+        """
+        rows, digests, numbers, lengths, sizes, times, pairs = ([] for _ in range(7))
         for first, last, chunks, size, kept in self._whole(texts):
-            times = np.repeat(np.where(kept, copies[first:last], 0), size)
-            used, place = np.unique(chunks, return_inverse=True)
-            times = _sums(place, times, len(used))
-            keys.append(self.pairs[self._links(used)])
-            counts.append(np.repeat(times, self.sizes[used, 3]))
-        pairs, place = np.unique(np.concatenate(keys), return_inverse=True)
-        total = _sums(place, np.concatenate(counts), len(pairs))
-        return pairs[total > 0], total[total > 0]
-
-    def measure(self, texts: list[str], pairs: np.ndarray, total: np.ndarray, best: np.ndarray) -> tuple[np.ndarray, list[str]]:
-        """MEASURES of each text and the digest of its groups, by the corpus-wide totals of sorted ``pairs``."""
-        rows, digests = [np.zeros((0, 6), np.int64)], []
-        for _, _, chunks, size, kept in self._whole(texts):
             used, place = np.unique(chunks, return_inverse=True)
-            own = np.zeros((len(used), 6), np.int64)
-            own[:, :4] = self.sizes[used]
-            links = self._links(used)
-            if len(links) and len(pairs):
-                at = np.minimum(np.searchsorted(pairs, self.pairs[links]), len(pairs) - 1)
-                chunk = np.repeat(np.arange(len(used)), own[:, 3])
-                own[:, 4], own[:, 5] = _sums(chunk, best[at], len(used)), _sums(chunk, total[at], len(used))
             start = np.cumsum(size) - size
-            rows.append(np.where(kept[:, None], np.add.reduceat(own[place], start), 0))
+            rows.append(np.where(kept[:, None], np.add.reduceat(self.sizes[chunks], start), 0))
             for i, n, whole in zip(start.tolist(), size.tolist(), kept.tolist()):
                 groups = ";".join(map(self.groups.__getitem__, chunks[i : i + n].tolist())) if whole else None
                 digests.append(hashlib.sha256(groups.encode()).hexdigest() if whole else "")
-        return np.concatenate(rows), digests
+            numbers.append((place + sum(map(len, sizes)))[np.repeat(kept, size)])
+            lengths.append(np.where(kept, size, 0))
+            times.append(_sums(place, np.repeat(np.where(kept, copies[first:last], 0), size), len(used)))
+            sizes.append(self.sizes[used, 3])
+            pairs.append(self.pairs[self._links(used)])
+        sizes = np.concatenate(sizes)
+        pairs, linked = np.unique(np.concatenate(pairs), return_inverse=True)
+        shared = {
+            "links": (sizes, pa.int32()), "linked": (linked, pa.int32()), "pairs": (pairs, pa.int64()),
+            "times": (_sums(linked, np.repeat(np.concatenate(times), sizes), len(pairs)), pa.int64()),
+        }
+        even = lambda n: (np.arange(len(texts) + 1) * n // len(texts)).astype(np.int32)
+        return pa.table({
+            "row": np.arange(len(texts), dtype=np.int32),
+            **dict(zip(COUNTS, np.concatenate(rows).T)),
+            "groups_sha256": pa.array(digests, pa.string()),
+            "chunks": pa.ListArray.from_arrays(
+                np.r_[0, np.cumsum(np.concatenate(lengths))].astype(np.int32), pa.array(np.concatenate(numbers), pa.int32())
+            ),
+            **{k: pa.ListArray.from_arrays(even(len(v)), pa.array(v, kind)) for k, (v, kind) in shared.items()},
+        })
+
+
+def weigh(texts: pa.Table, totals: pa.Table) -> pa.Table:
+    """Adds n_best and count_sum to the rows that ``align`` made of one block, from its pairs' corpus-wide totals."""
+    texts = texts.sort_by("row")
+    whole = {c: texts[c].combine_chunks().flatten().to_numpy() for c in ("chunks", "links", "linked", "pairs")}
+    place = np.searchsorted(whole["pairs"], totals["pair"].to_numpy())
+    added = {}
+    for name, column in (("n_best", "best"), ("count_sum", "total")):
+        of_pair = np.zeros(len(whole["pairs"]), np.int64)
+        of_pair[place] = totals[column].to_numpy()
+        of_chunk = _runs(of_pair[whole["linked"]], whole["links"])
+        added[name] = _runs(of_chunk[whole["chunks"]], pc.list_value_length(texts["chunks"]).to_numpy())
+    return pa.table({**{c: texts[c] for c in ("digest", *COUNTS, "groups_sha256")}, **added})
+
+
+def _runs(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Sums of consecutive runs of ``values``, some of which may be empty."""
+    return np.diff(np.r_[0, np.cumsum(values)][np.cumsum(lengths)], prepend=0)
 
 
 def _sums(place: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
@@ -126,6 +156,7 @@ _last: list = [None, None, None]
 
 def _loaded(a: Broadcast, b: Broadcast) -> Aligner:
     if _last[0] is not a.value or _last[1] is not b.value:
+        _last[:] = None, None, None  # frees the old one first
         _last[:] = a.value, b.value, Aligner(ByteVocabulary(a.value.decode()), PieceVocabulary(b.value))
     return _last[2]
 
@@ -142,33 +173,30 @@ def align_tokenizers(docs: DataFrame, byte_vocabulary: str, piece_vocabulary: st
     """
     spark = docs.sparkSession
     a, b = share(spark, byte_vocabulary), share(spark, piece_vocabulary)
-    texts = written(
-        docs.select("text").where(F.length("text") > 0).groupBy("text").agg(F.count(F.lit(1)).alias("copies"))
-        .withColumn("block", F.shiftright(F.monotonically_increasing_id(), BLOCK_BITS))
+    texts = docs.select("text").where(F.length("text") > 0).groupBy("text").agg(F.count(F.lit(1)).alias("copies")).select(
+        "text", "copies", F.sha2("text", 256).alias("digest"), F.shiftright(F.monotonically_increasing_id(), BLOCK_BITS).alias("block")
     )
 
-    def count(batches):
+    def align(batches):
         for table in _blocks(batches):
-            pairs, total = _loaded(a, b).count_pairs(table["text"].to_pylist(), table["copies"].to_numpy())
-            block = np.full(len(pairs), table["block"][0].as_py())
-            yield pa.RecordBatch.from_pydict({"block": block, "pair": pairs, "n": total})
+            aligned = _loaded(a, b).align(table["text"].to_pylist(), table["copies"].to_numpy())
+            for column in ("digest", "block"):
+                aligned = aligned.add_column(0, column, table[column])
+            yield from aligned.combine_chunks().to_batches()
 
-    links = written(texts.mapInArrow(count, "block long, pair long, n long"))
+    measures = ", ".join(f"{m} long" for m in COUNTS)
+    numbers = "chunks array<int>, links array<int>, linked array<int>, pairs array<long>, times array<long>"
+    aligned = written(texts.mapInArrow(align, f"block long, digest string, row int, {measures}, groups_sha256 string, {numbers}"))
+
+    links = aligned.select(F.col("block").alias("home"), F.inline(F.arrays_zip(F.col("pairs").alias("pair"), F.col("times").alias("n")))).where("n > 0")
     best = F.max("total").over(Window.partitionBy("b"))  # at most a row for each A id
     totals = links.groupBy("pair").agg(F.sum("n").alias("total")).withColumn("b", F.col("pair").bitwiseAND(2**32 - 1).cast("int"))
     totals = written(totals.withColumn("best", F.col("total") == best))
 
-    def measure(texts: pa.Table, pairs: pa.Table) -> pa.Table:
-        order = np.argsort(pairs["pair"].to_numpy())
-        pairs = {c: pairs[c].to_numpy()[order] for c in ("pair", "total", "best")}
-        rows, digests = _loaded(a, b).measure(texts["text"].to_pylist(), pairs["pair"], pairs["total"], pairs["best"])
-        return pa.table({"digest": texts["digest"], **dict(zip(MEASURES, rows.T)), "groups_sha256": pa.array(digests, pa.string())})
-
-    wanted = links.join(totals, "pair").select("block", "pair", "total", "best").groupBy("block")
-    hashed = texts.select("block", "text", F.sha2("text", 256).alias("digest"))
-    schema = ", ".join(["digest string", *(f"{m} long" for m in MEASURES), "groups_sha256 string"])
+    wanted = links.join(totals, "pair").select("home", "pair", "total", "best").groupBy("home")
     return (
-        hashed.groupBy("block").cogroup(wanted).applyInArrow(measure, schema),
+        aligned.drop("times").groupBy("block").cogroup(wanted)
+        .applyInArrow(weigh, f"digest string, {measures}, groups_sha256 string, n_best long, count_sum long"),
         totals.select(F.shiftright("pair", 32).cast("int").alias("a"), "b", "total", "best"),
     )
 

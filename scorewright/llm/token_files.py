@@ -217,6 +217,7 @@ _last: list = [None, None]
 
 def _loaded(shared: Broadcast) -> DocumentIds:
     if _last[0] is not shared.value:
+        _last[:] = None, None  # frees the old one first
         _last[:] = shared.value, DocumentIds(ByteVocabulary(shared.value.decode()))
     return _last[1]
 
