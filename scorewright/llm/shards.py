@@ -4,7 +4,8 @@ A shuffle by sorting on random numbers needs one global order. Here the rows lie
 and a communication matrix says how many rows of each part go to each shard. It is drawn
 from the multivariate hypergeometric distribution, which is how a uniform permutation would
 have divided them, so that every shard gets exactly its size. Each part is permuted by
-itself, its rows go to the shards by the matrix, and each shard is permuted again.
+itself, its rows go to the shards by the matrix, and each shard is permuted again. This is
+settled on row numbers; the documents then go to their places in one exchange.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorewright.llm.common import cut
+from scorewright.session import written
 
 
 def hypergeometric(rng: random.Random, good: int, bad: int, draws: int) -> int:
@@ -61,53 +63,52 @@ def communication_matrix(parts: list[int], shards: list[int], seed: int) -> list
 
 
 def shuffle_into_shards(docs: DataFrame, shards: int = 24, parts: int | None = None, seed: int = 7) -> DataFrame:
-    """A random shard and place for every row of ``docs``; shard sizes differ by one at most.
+    """Every row of ``docs`` at a random place of a random shard; shard sizes differ by one at most.
 
     One row per row: doc_id, size (UTF-8 bytes of the text and 8 more), text_crc32, law
     (``rows``), shard, slot (0, 1 and so on in each shard), grown_shard (null: this law has no
-    stable assignment when shards are added). Null texts count as empty; repeated rows and null
+    stable assignment when shards are added), document (the row with all its columns). Null texts count as empty; repeated rows and null
     ids are dealt like others. ``parts`` is how many parts are permuted by themselves, by
     default the session's shuffle partitions; their counts alone reach the driver.
     """
     parts = parts or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Spark adds a partition's number to the seed, so seeds must lie further apart than there are partitions.
     draw = lambda k: F.rand(seed + (k << 32))
-    text = F.coalesce("text", F.lit(""))
-    rows = cut(docs.select(
-        "doc_id",
-        (F.octet_length(text) + 8).cast("long").alias("size"),
-        F.crc32(text).alias("text_crc32"),
+    documents = written(docs.select(
+        F.struct(*docs.columns).alias("document"),
+        F.monotonically_increasing_id().alias("row"),
         F.floor(draw(0) * parts).cast("int").alias("part"),
         draw(1).alias("first"),
         draw(2).alias("second"),
     ))
+    rows = documents.drop("document")
     counts = dict(rows.groupBy("part").count().collect())
     held = [counts.get(k, 0) for k in range(parts)]
     total = sum(held)
     sizes = [total // shards + (k < total % shards) for k in range(shards)]
     edges = [[sum(row[: k + 1]) for k in range(shards)] for row in communication_matrix(held, sizes, seed)]
 
-    place = F.row_number().over(Window.partitionBy("part").orderBy("first", "second", "doc_id", "text_crc32", "size"))
+    place = F.row_number().over(Window.partitionBy("part").orderBy("first", "second", "row"))
     sent = rows.withColumn("place", place).withColumn("shard", _shard_of(F.col("place"), F.col("part"), edges))
 
     # The second permutation orders a shard by ``second``. Cut into even ranges of it, a shard
     # needs no task of its own: rows count on from the ranges before theirs.
     ranges = max(1, math.ceil(parts / shards))
     sent = cut(sent.select(
-        "doc_id", "size", "text_crc32", "shard", "second", F.floor(F.col("second") * ranges).cast("int").alias("range")
+        "row", "shard", "second", F.floor(F.col("second") * ranges).cast("int").alias("range")
     ))
     before = Window.partitionBy("shard").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     starts = sent.groupBy("shard", "range").count().select(
         "shard", "range", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("start")
     )
-    within = F.row_number().over(Window.partitionBy("shard", "range").orderBy("second", "doc_id", "text_crc32", "size"))
-    return (
-        sent.withColumn("within", within)
-        .join(starts, ["shard", "range"])
-        .select(
-            "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard",
-            (F.col("start") + F.col("within") - 1).alias("slot"), F.lit(None).cast("int").alias("grown_shard"),
-        )
+    within = F.row_number().over(Window.partitionBy("shard", "range").orderBy("second", "row"))
+    places = sent.withColumn("within", within).join(starts, ["shard", "range"]).select(
+        "row", "shard", (F.col("start") + F.col("within") - 1).alias("slot")
+    )
+    text = F.coalesce("document.text", F.lit(""))
+    return documents.select("row", "document").join(places, "row").select(
+        "document.doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
+        F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "document",
     )
 
 

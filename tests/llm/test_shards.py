@@ -42,6 +42,13 @@ def test_every_row_gets_one_place(spark):
     assert shards.shuffle_into_shards(docs.limit(0), 24).count() == 0
 
 
+def test_whole_documents_reach_their_shards(spark):
+    rows = [(n, None if n % 9 == 0 else f"text {n % 5}", f"source {n}") for n in range(200)]
+    got = shards.shuffle_into_shards(spark.createDataFrame(rows, "doc_id long, text string, source string"), 6).collect()
+    assert sorted((tuple(r.document) for r in got), key=lambda d: d[0]) == rows
+    assert all(r.text_crc32 == zlib.crc32((r.document.text or "").encode()) for r in got)
+
+
 def test_neighbouring_partitions_draw_apart(spark):
     docs = spark.range(0, 24_000, 1, 8).selectExpr("id AS doc_id", "'' AS text")
     got = {r.doc_id: (r.shard, r.slot) for r in shards.shuffle_into_shards(docs, 24, 8).collect()}
