@@ -77,6 +77,14 @@ def test_nearest_neighbours_are_exact(spark, monkeypatch, sizes):
         assert np.allclose(got, want), i
 
 
+def test_only_near_pairs_get_an_exact_distance():
+    points = np.random.default_rng(5).random((2000, 27))
+    near = neighbours._distances(points[:300], points) <= 1.5
+    found = np.zeros_like(near)
+    found[neighbours._near_pairs(points[:300], points, np.full(300, 1.5))] = True
+    assert found[near].all() and near.sum() > 300 and found.sum() <= 1.02 * near.sum()
+
+
 def test_neighbours_of_few_equal_or_no_rows(spark):
     def found(rows):
         df = spark.createDataFrame(rows, "id long, a double, b double")
