@@ -85,6 +85,24 @@ def test_only_near_pairs_get_an_exact_distance():
     assert found[near].all() and near.sum() > 300 and found.sum() <= 1.02 * near.sum()
 
 
+def test_a_search_opens_few_cells():
+    # Made-up rows of 20 features with few values each, which depend on each other.
+    rng = np.random.default_rng(5)
+    points = np.round(1 / (1 + np.exp(-rng.normal(size=(20_000, 3)) @ rng.normal(size=(3, 20)))), 1)
+    cells, order = neighbours._cut(points[::32], 15)
+    cell = cells.of(points)
+    numbers, sizes = np.unique(cell, return_counts=True)
+    ends = np.array([[f(points[cell == c], axis=0) for c in numbers] for f in (np.min, np.max)])
+    cells = neighbours._with_ends(cells, order, pd.DataFrame({"cell": numbers, "n": sizes}), ends, 2_000)
+    dist = neighbours._distances(points[:200], points)
+    bound = np.partition(dist, 5, axis=1)[:, 5]
+    row, opened = cells.within(points[:200], bound)
+    searched = np.zeros((200, len(cells.left)), bool)
+    searched[row, opened] = True
+    assert searched[:, cell][dist <= bound[:, None]].all()
+    assert searched[:, cell].mean() < 0.08
+
+
 def test_neighbours_of_few_equal_or_no_rows(spark):
     def found(rows):
         df = spark.createDataFrame(rows, "id long, a double, b double")
